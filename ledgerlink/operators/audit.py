@@ -7,6 +7,21 @@ from pyspark.sql import functions as F
 
 from ledgerlink.functions import codec
 
+# What audit_offsets and restore_sizes compute, stated in SQL over the exported logs as tables.
+INPUT_OFFSETS_SQL = """
+SELECT topic, partition, max("offset") + 1 AS next_offset, count(*) AS records
+FROM (SELECT DISTINCT topic, partition, "offset" FROM posting_request_log
+      UNION SELECT DISTINCT topic, partition, "offset" FROM booking_response_log)
+GROUP BY topic, partition
+"""
+
+CHANGELOG_RESTORE_SIZES_SQL = """
+SELECT partition, min("offset") AS first_offset, max("offset") AS last_offset, count(*) AS records,
+       count(value) AS upserts
+FROM (SELECT DISTINCT ON (topic, partition, "offset") * FROM correlation_store_changelog)
+GROUP BY partition
+"""
+
 STAGES = ["peek-request-source", "peek-request-sink", "peek-response-source", "peek-response-sink"]
 
 
