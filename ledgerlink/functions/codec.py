@@ -8,7 +8,7 @@ record into a VARIANT and the declared fields are read from it; strictness
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlink.schemas import (BOOKING_ID_SUFFIX, NULL_TEXT, STATUS_NAMES,
@@ -63,20 +63,30 @@ def _is_nested(kind: Column) -> Column:
     return kind.startswith("OBJECT") | kind.startswith("ARRAY")
 
 
-def parse_value(value: Column) -> dict[str, Column]:
-    """Parse a record value into ``text``, ``variant``, ``is_null_value`` and ``is_object``.
+def with_parsed_value(df: DataFrame, value: Column, name: str = "_v") -> DataFrame:
+    """Add ``name``: the record value parsed once into a VARIANT (null unless valid UTF-8 strict JSON).
+
+    The parse sits in a one-row generator, which the optimizer does not push
+    filters through: a later filter on the decoding verdict then reads the
+    parsed value instead of re-parsing the text for every field it checks.
+    """
+    text = text_of(value)
+    v = F.try_parse_json(F.when(F.is_valid_utf8(text), text))
+    return df.select("*", F.inline(F.array(F.struct(v.alias(name)))))
+
+
+def value_verdict(value: Column, v: Column) -> dict[str, Column]:
+    """``is_null_value`` and ``is_object`` of a record value and its parsed VARIANT ``v``.
 
     A value is a null value when it is null, empty, only white space or the
-    JSON literal null. It is an object when it is valid UTF-8, parses as strict
-    JSON and its first significant character opens an object.
+    JSON literal null. It is an object when it parsed (valid UTF-8, strict
+    JSON) and its first significant character opens an object.
     """
     text = text_of(value)
-    utf8 = F.is_valid_utf8(text)
-    v = F.try_parse_json(F.when(utf8, text))
-    blank = F.trim(text, F.lit(JSON_SPACE)) == F.lit("")
-    null_value = value.isNull() | (utf8 & blank) | F.coalesce(F.is_variant_null(v), F.lit(False))
+    blank = F.is_valid_utf8(text) & (F.trim(text, F.lit(JSON_SPACE)) == F.lit(""))
+    null_value = value.isNull() | blank | F.coalesce(F.is_variant_null(v), F.lit(False))
     is_object = v.isNotNull() & F.ltrim(text, F.lit(JSON_SPACE)).startswith("{")
-    return {"text": text, "variant": v, "is_null_value": null_value, "is_object": is_object}
+    return {"is_null_value": null_value, "is_object": is_object}
 
 
 def string_field(v: Column, field: str) -> tuple[Column, Column]:

@@ -36,10 +36,11 @@ def classify_requests(env: DataFrame, keep_envelope: bool = True, value: Column
     ``value`` replaces the record value as the JSON to decode (the store
     changelog keeps the request after an 8-byte prefix).
     """
-    p = codec.parse_value(F.col("value") if value is None else value)
-    staged = env.select("*", p["variant"].alias("_v"), p["is_null_value"].alias("_null"),
-                        p["is_object"].alias("_obj"))
+    raw = F.col("value") if value is None else value
+    staged = codec.with_parsed_value(env, raw)
     v = F.col("_v")
+    p = codec.value_verdict(raw, v)
+    staged = staged.select("*", p["is_null_value"].alias("_null"), p["is_object"].alias("_obj"))
     et, et_ok = codec.epoch_field(v, "eventTime")
     pay_uid, uid_ok = codec.string_field(v, "paymentUID")
     corr, corr_ok = codec.string_field(v, "correlationId")
@@ -54,10 +55,10 @@ def classify_requests(env: DataFrame, keep_envelope: bool = True, value: Column
 
 def classify_responses(env: DataFrame, keep_envelope: bool = True) -> DataFrame:
     """Envelope plus typed booking-response fields and ``outcome``."""
-    p = codec.parse_value(F.col("value"))
-    staged = env.select("*", p["variant"].alias("_v"), p["is_null_value"].alias("_null"),
-                        p["is_object"].alias("_obj"))
+    staged = codec.with_parsed_value(env, F.col("value"))
     v = F.col("_v")
+    p = codec.value_verdict(F.col("value"), v)
+    staged = staged.select("*", p["is_null_value"].alias("_null"), p["is_object"].alias("_obj"))
     bid, bid_ok = codec.string_field(v, "bookingRequestId")
     payload, pay_ok = codec.string_field(v, "payload")
     status, status_ok = codec.status_field(v, "status")
