@@ -207,7 +207,13 @@ def stale_pending_requests(spark: SparkSession, tables_dir: str, as_of: int | No
                            max_age_ms: int = 3_600_000) -> DataFrame:
     """Pending requests older than ``max_age_ms`` at ``as_of`` (default: the latest valid record time)."""
     w = inputs.walk(spark, tables_dir)
-    now = F.lit(as_of) if as_of is not None else w.groupBy().agg(F.max("rec_ts")).scalar()
+    if as_of is not None:
+        now = F.lit(as_of)
+    else:
+        # The latest record time over both logs' valid records, null-keyed responses included.
+        times = (inputs.requests(spark, tables_dir, distinct=False).select("rec_ts")
+                 .unionByName(inputs.responses(spark, tables_dir, distinct=False).select("rec_ts")))
+        now = times.groupBy().agg(F.max("rec_ts")).scalar()
     p = correlate.pending(w)
     return (p.select("booking_id", "rec_partition", "rec_offset", "rec_ts", "paymentUID", "correlationId",
                      (now - F.col("rec_ts")).cast("bigint").alias("age_ms"))
