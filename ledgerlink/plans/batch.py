@@ -412,3 +412,9 @@ def confirmation_status_by_day(spark: SparkSession, tables_dir: str) -> DataFram
 def busiest_booking_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten booking ids with the most valid records."""
     return reports.busiest(inputs.walk(spark, tables_dir))
+
+
+def orphan_reasons_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily orphan responses split by reason: null key, repeated, early or unknown booking id."""
+    return reports.orphan_reasons_by_day(inputs.walk(spark, tables_dir),
+                                         inputs.responses(spark, tables_dir, distinct=False))
