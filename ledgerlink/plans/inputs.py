@@ -12,7 +12,6 @@ from ledgerlink.sources import topics
 
 def log(spark: SparkSession, tables_dir: str, table: str, distinct: bool = True) -> DataFrame:
     """An exported log in its envelope; with ``distinct`` one row per (topic, partition, offset)."""
-    session.apply_recommended(spark)
     env = topics.read_log(spark, topics.table_path(tables_dir, table))
     return topics.distinct_records(env) if distinct else env
 

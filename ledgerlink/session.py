@@ -32,18 +32,11 @@ def build_session(app_name: str = "ledgerlink", master: str | None = None,
     return builder.getOrCreate()
 
 
-def apply_recommended(spark: SparkSession) -> None:
-    """Set the runtime SQL settings the jobs rely on (the clock zone above all)."""
-    for k in ("spark.sql.session.timeZone",):
-        spark.conf.set(k, RECOMMENDED_CONF[k])
-
-
 def apply_streaming(spark: SparkSession) -> None:
     """Keyed state needs the RocksDB state store; new streaming queries of this session use it.
 
     Queries resuming from an existing checkpoint keep the provider recorded there.
     """
-    apply_recommended(spark)
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB_PROVIDER:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
