@@ -18,14 +18,22 @@ def rekey_by_booking_id(requests: DataFrame) -> DataFrame:
     return requests.withColumn("rec_key", codec.booking_id_of(F.col("paymentUID")))
 
 
-def repartition_by_key(rekeyed: DataFrame, folder: str, partitions: int) -> DataFrame:
-    """Write re-keyed requests so that each booking id lies in one file of ``partitions``; read them back.
+TOPIC_PARTITION = "topic_partition"
+
 
-    The written folder plays the role of the intermediate repartition topic.
-    Rows and their source coordinates are unchanged.
+def repartition_by_key(rekeyed: DataFrame, folder: str, partitions: int) -> DataFrame:
+    """Write re-keyed requests into ``partitions`` topic partitions by booking id; read them back.
+
+    The written folder plays the role of the intermediate repartition topic:
+    each booking id hashes to one ``topic_partition=<n>`` directory, as a
+    Kafka producer's partitioner would place it. Tasks write their rows into
+    those directories directly, so no shuffle is needed and a busy booking
+    id is written by many tasks rather than one. Rows and their source
+    coordinates are unchanged.
     """
-    rekeyed.repartition(partitions, "rec_key").write.mode("append").parquet(folder)
-    return rekeyed.sparkSession.read.schema(rekeyed.schema).parquet(folder)
+    part = F.pmod(F.hash(F.col("rec_key")), F.lit(partitions)).alias(TOPIC_PARTITION)
+    rekeyed.select("*", part).write.mode("append").partitionBy(TOPIC_PARTITION).parquet(folder)
+    return rekeyed.sparkSession.read.parquet(folder)
 
 
 def project_booking_request(requests: DataFrame, extra: list[str] = ()) -> DataFrame:
