@@ -48,9 +48,14 @@ def request_rows(requests: DataFrame, topic: str | None = None) -> DataFrame:
 
 
 def response_rows(responses: DataFrame, topic: str | None = None) -> DataFrame:
-    """Typed responses with a record key as walk rows, keyed by that record key."""
+    """Typed responses as walk rows, keyed by their record key.
+
+    Responses without a record key keep a null booking id: they ride through
+    the same exchange (spread by time slice, copies collapsed) and can never
+    pair, since every request has a booking id.
+    """
     tcol = F.col("topic") if "topic" in responses.columns else F.lit(topic)
-    return responses.filter(F.col("rec_key").isNotNull()).select(
+    return responses.select(
         F.col("rec_key").alias("booking_id"), F.lit(RESPONSE).alias("side"), F.lit(False).alias("restored"),
         tcol.alias("topic"), "rec_key", "rec_partition", "rec_offset", "rec_ts",
         F.col("rec_ts").alias("ord_ts"), _null("bigint").alias("eventTime"), _null("string").alias("paymentUID"),
@@ -92,7 +97,12 @@ def walk(requests: DataFrame, responses: DataFrame, restored: DataFrame | None =
 
 
 def _is_pair() -> F.Column:
-    return (F.col("side") == RESPONSE) & (F.col("prev.side") == REQUEST)
+    return (F.col("side") == RESPONSE) & (F.col("prev.side") == REQUEST) & F.col("booking_id").isNotNull()
+
+
+def _is_orphan() -> F.Column:
+    return (F.col("side") == RESPONSE) & (
+        F.col("booking_id").isNull() | F.col("prev").isNull() | (F.col("prev.side") == RESPONSE))
 
 
 def pairs(w: DataFrame) -> DataFrame:
@@ -107,20 +117,16 @@ def pairs(w: DataFrame) -> DataFrame:
 
 
 def unmatched_responses(w: DataFrame) -> DataFrame:
-    """Keyed responses that found nothing pending."""
-    return w.filter((F.col("side") == RESPONSE) & (F.col("prev").isNull() | (F.col("prev.side") == RESPONSE)))
+    """Responses that found nothing pending, null-keyed ones included."""
+    return w.filter(_is_orphan())
 
 
-def orphans(w: DataFrame, responses: DataFrame) -> DataFrame:
-    """Valid responses in no pair: ``nothing_pending`` for keyed ones, ``null_key`` for the rest."""
-    keyed = unmatched_responses(w).select(
+def orphans(w: DataFrame) -> DataFrame:
+    """Valid responses in no pair: ``null_key`` without a record key, else ``nothing_pending``."""
+    reason = F.when(F.col("booking_id").isNull(), F.lit("null_key")).otherwise(F.lit("nothing_pending"))
+    return unmatched_responses(w).select(
         "rec_key", "rec_partition", "rec_offset", "rec_ts", "bookingRequestId", "status", "payload",
-        F.lit("nothing_pending").alias("reason"))
-    unkeyed = (responses.filter(F.col("rec_key").isNull())
-               .dropDuplicates(["rec_partition", "rec_offset"])
-               .select("rec_key", "rec_partition", "rec_offset", "rec_ts", "bookingRequestId", "status",
-                       "payload", F.lit("null_key").alias("reason")))
-    return keyed.unionByName(unkeyed)
+        reason.alias("reason"))
 
 
 def pending(w: DataFrame) -> DataFrame:
@@ -149,25 +155,16 @@ def changelog(w: DataFrame) -> DataFrame:
         F.when(up, F.col("correlationId")).alias("correlationId"), F.when(up, F.col("payload")).alias("payload"))
 
 
-def by_key(w: DataFrame, responses: DataFrame) -> DataFrame:
+def by_key(w: DataFrame) -> DataFrame:
     """Per booking id: requests, responses, confirmed, orphans, overwritten and whether one is pending.
 
     Null-keyed responses form one row with a null booking id.
     """
     req = F.col("side") == REQUEST
-    resp = F.col("side") == RESPONSE
-    keyed = w.groupBy("booking_id").agg(
+    return w.groupBy("booking_id").agg(
         F.count(F.when(req, 1)).alias("requests"),
-        F.count(F.when(resp, 1)).alias("responses"),
+        F.count(F.when(F.col("side") == RESPONSE, 1)).alias("responses"),
         F.count(F.when(_is_pair(), 1)).alias("confirmed"),
-        F.count(F.when(resp & (F.col("prev").isNull() | (F.col("prev.side") == RESPONSE)), 1)).alias("orphans"),
+        F.count(F.when(_is_orphan(), 1)).alias("orphans"),
         F.count(F.when(req & (F.col("next.side") == REQUEST), 1)).alias("overwritten"),
         F.max(F.when(req & F.col("next").isNull(), 1).otherwise(0)).cast("int").alias("pending"))
-    unkeyed = (responses.filter(F.col("rec_key").isNull()).dropDuplicates(["rec_partition", "rec_offset"])
-               .groupBy().agg(F.count(F.lit(1)).alias("responses"))
-               .filter(F.col("responses") > 0)
-               .select(_null("string").alias("booking_id"), F.lit(0).cast("bigint").alias("requests"),
-                       "responses", F.lit(0).cast("bigint").alias("confirmed"),
-                       F.col("responses").alias("orphans"), F.lit(0).cast("bigint").alias("overwritten"),
-                       F.lit(0).alias("pending")))
-    return keyed.unionByName(unkeyed)

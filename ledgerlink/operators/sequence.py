@@ -31,7 +31,9 @@ def link_neighbours(df: DataFrame, key: str, bucket: str, order: list[str], node
     ``bucket`` must not decrease along ``order`` within a key. With
     ``drop_copies`` rows equal in every ``order`` column are copies of one
     record and only one is kept, which spares a separate de-duplication
-    shuffle. Rows with a null key are not linked and must be removed first.
+    shuffle. Rows with a null key are linked only within their slice (a null
+    key never equals another); callers that carry such rows must ignore their
+    ``prev`` and ``next``.
 
     The per-slice summary is an aggregate (the least and greatest node in
     ``order``) computed with a map-side partial aggregation straight from

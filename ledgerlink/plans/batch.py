@@ -162,7 +162,7 @@ def scan_output_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def orphan_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid responses that found nothing pending, with a reason."""
-    return correlate.orphans(inputs.walk(spark, tables_dir), inputs.responses(spark, tables_dir, distinct=False))
+    return correlate.orphans(inputs.walk(spark, tables_dir))
 
 
 def pending_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -182,14 +182,13 @@ def correlation_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def correlation_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per booking id, how its requests and responses were resolved."""
-    return correlate.by_key(inputs.walk(spark, tables_dir), inputs.responses(spark, tables_dir, distinct=False))
+    return correlate.by_key(inputs.walk(spark, tables_dir))
 
 
 def strict_correlate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs, but the job fails on the first response with nothing pending, naming it."""
     w = inputs.walk(spark, tables_dir)
-    return strict(correlate.pairs(w).select(*PAIR_COLUMNS),
-                  correlate.orphans(w, inputs.responses(spark, tables_dir, distinct=False)))
+    return strict(correlate.pairs(w).select(*PAIR_COLUMNS), correlate.orphans(w))
 
 
 def strict(pairs: DataFrame, orphans: DataFrame) -> DataFrame:
@@ -207,13 +206,8 @@ def stale_pending_requests(spark: SparkSession, tables_dir: str, as_of: int | No
                            max_age_ms: int = 3_600_000) -> DataFrame:
     """Pending requests older than ``max_age_ms`` at ``as_of`` (default: the latest valid record time)."""
     w = inputs.walk(spark, tables_dir)
-    if as_of is not None:
-        now = F.lit(as_of)
-    else:
-        # The latest record time over both logs' valid records, null-keyed responses included.
-        times = (inputs.requests(spark, tables_dir, distinct=False).select("rec_ts")
-                 .unionByName(inputs.responses(spark, tables_dir, distinct=False).select("rec_ts")))
-        now = times.groupBy().agg(F.max("rec_ts")).scalar()
+    # By default, the latest record time over both logs' valid records (null-keyed responses included).
+    now = F.lit(as_of) if as_of is not None else w.groupBy().agg(F.max("rec_ts")).scalar()
     p = correlate.pending(w)
     return (p.select("booking_id", "rec_partition", "rec_offset", "rec_ts", "paymentUID", "correlationId",
                      (now - F.col("rec_ts")).cast("bigint").alias("age_ms"))
@@ -315,7 +309,7 @@ def post_payments_batch(spark: SparkSession, tables_dir: str, output_root: str |
     dead.write.mode("append").parquet(f"{root}/dead-letters")
     typed_resp = decode.typed(resp_c, decode.RESPONSE_FIELDS, ["topic"])
     w = inputs.materialize(correlate.walk(decode.typed(req_c, decode.REQUEST_FIELDS, ["topic"]), typed_resp))
-    correlate.orphans(w, typed_resp).write.mode("append").parquet(f"{root}/orphans")
+    correlate.orphans(w).write.mode("append").parquet(f"{root}/orphans")
     out = inputs.materialize(published_rows(w))
     for topic, build in ((BOOKING_REQUEST_TOPIC, encode.encode_booking_requests),
                          (CONFIRMATION_TOPIC, encode.encode_posting_confirmations)):
@@ -390,8 +384,7 @@ def correlation_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row reconciling requests, responses, matches, orphans, overwrites, pending and dead letters."""
     dead_req = decode.dead_letters(inputs.classified_requests(spark, tables_dir))
     dead_resp = decode.dead_letters(inputs.classified_responses(spark, tables_dir))
-    return reports.totals(inputs.walk(spark, tables_dir), inputs.responses(spark, tables_dir, distinct=False),
-                          dead_req, dead_resp)
+    return reports.totals(inputs.walk(spark, tables_dir), dead_req, dead_resp)
 
 
 def response_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -416,5 +409,4 @@ def busiest_booking_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def orphan_reasons_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily orphan responses split by reason: null key, repeated, early or unknown booking id."""
-    return reports.orphan_reasons_by_day(inputs.walk(spark, tables_dir),
-                                         inputs.responses(spark, tables_dir, distinct=False))
+    return reports.orphan_reasons_by_day(inputs.walk(spark, tables_dir))

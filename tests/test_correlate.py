@@ -24,12 +24,12 @@ def _frames(spark, reqs, resps):
     return rq.withColumn("topic", F.lit("q")), rs.withColumn("topic", F.lit("s"))
 
 
-def _compare(w, resps_df, m):
+def _compare(w, m):
     pairs = {(r.req_partition, r.req_offset, r.resp_partition, r.resp_offset, r.correlationId, r.status)
              for r in correlate.pairs(w).collect()}
     assert pairs == {(p["req"]["rec_partition"], p["req"]["rec_offset"], p["resp"]["rec_partition"],
                       p["resp"]["rec_offset"], p["req"]["correlationId"], p["resp"]["status"]) for p in m["pairs"]}
-    orph = {(r.rec_partition, r.rec_offset, r.reason) for r in correlate.orphans(w, resps_df).collect()}
+    orph = {(r.rec_partition, r.rec_offset, r.reason) for r in correlate.orphans(w).collect()}
     assert orph == {(o["rec_partition"], o["rec_offset"], o["reason"]) for o in m["orphans"]}
     pend = {(r.booking_id, r.rec_partition, r.rec_offset) for r in correlate.pending(w).collect()}
     assert pend == {(p["booking_id"], p["rec_partition"], p["rec_offset"]) for p in m["pending"]}
@@ -43,7 +43,7 @@ def test_walk_equals_sequential_model(spark, request, folder, bucket_ms):
     d = request.getfixturevalue(folder)
     m = model(valid_requests(d), valid_responses(d))
     w = inputs.walk(spark, d, bucket_ms=bucket_ms)
-    _compare(w, inputs.responses(spark, d, distinct=False), m)
+    _compare(w, m)
     ch = {(r.booking_id, r.rec_partition, r.rec_offset, r.op, r.seq) for r in correlate.changelog(w).collect()}
     assert ch == {(c["booking_id"], c["rec_partition"], c["rec_offset"], c["op"], c["seq"]) for c in m["changes"]}
 
@@ -93,7 +93,7 @@ def test_edge_cases(spark, case):
     w = correlate.walk(rq, rs)
     got = sorted((r.correlationId, r.status) for r in correlate.pairs(w).collect())
     assert got == sorted(confirmed, key=lambda x: (x[0], x[1] or ""))
-    assert correlate.orphans(w, rs).count() == orphans
+    assert correlate.orphans(w).count() == orphans
     assert sorted(r.correlationId for r in correlate.pending(w).collect()) == pending
 
 
@@ -119,4 +119,4 @@ def test_random_sequences_equal_model(spark, evs):
         else:
             resps.append(_s(f"{k}-b", ts, status, p=1, o=i))
     rq, rs = _frames(spark, reqs, resps)
-    _compare(correlate.walk(rq, rs, bucket_ms=2), rs, model(reqs, resps))
+    _compare(correlate.walk(rq, rs, bucket_ms=2), model(reqs, resps))
