@@ -64,28 +64,36 @@ def _is_nested(kind: Column) -> Column:
 
 
 def with_parsed_value(df: DataFrame, value: Column, name: str = "_v") -> DataFrame:
-    """Add ``name``: the record value parsed once into a VARIANT (null unless valid UTF-8 strict JSON).
-
-    The parse sits in a one-row generator, which the optimizer does not push
-    filters through: a later filter on the decoding verdict then reads the
-    parsed value instead of re-parsing the text for every field it checks.
+    """Add ``name``: the record value parsed once into a VARIANT, null unless it is exactly one JSON value.
+
+    The parser stops after the first complete value and ignores what follows,
+    so the text is parsed wrapped in brackets: anything after the first value
+    then either breaks the parse or shows up as a second element. The parse
+    and the extraction of the single value sit in one-row generators, which
+    the optimizer does not push filters through, so a later filter on the decoding verdict reads the parsed value
+    instead of parsing the text again for every field it checks.
     """
     text = text_of(value)
-    v = F.try_parse_json(F.when(F.is_valid_utf8(text), text))
-    return df.select("*", F.inline(F.array(F.struct(v.alias(name)))))
+    wrapped = F.try_parse_json(F.when(F.is_valid_utf8(text), F.concat(F.lit("["), text, F.lit("]"))))
+    staged = df.select("*", F.inline(F.array(F.struct(wrapped.alias("_wrapped")))))
+    w = F.col("_wrapped")
+    one = w.isNotNull() & F.variant_get(w, "$[1]", "variant").isNull()
+    element = F.when(one, F.variant_get(w, "$[0]", "variant"))
+    return staged.select("*", F.inline(F.array(F.struct(element.alias(name))))).drop("_wrapped")
 
 
 def value_verdict(value: Column, v: Column) -> dict[str, Column]:
     """``is_null_value`` and ``is_object`` of a record value and its parsed VARIANT ``v``.
 
     A value is a null value when it is null, empty, only white space or the
-    JSON literal null. It is an object when it parsed (valid UTF-8, strict
-    JSON) and its first significant character opens an object.
+    JSON literal null. It is an object when it parsed as exactly one value
+    (valid UTF-8, strict JSON) and its text opens and closes an object.
     """
     text = text_of(value)
     blank = F.is_valid_utf8(text) & (F.trim(text, F.lit(JSON_SPACE)) == F.lit(""))
     null_value = value.isNull() | blank | F.coalesce(F.is_variant_null(v), F.lit(False))
-    is_object = v.isNotNull() & F.ltrim(text, F.lit(JSON_SPACE)).startswith("{")
+    core = F.trim(text, F.lit(JSON_SPACE))
+    is_object = v.isNotNull() & core.startswith("{") & core.endswith("}")
     return {"is_null_value": null_value, "is_object": is_object}
 
 

@@ -48,7 +48,7 @@ def classify_requests(env: DataFrame, keep_envelope: bool = True, value: Column
     outcome = (F.when(F.col("_null"), F.lit(NULL_VALUE))
                .when(~F.col("_obj") | ~(et_ok & uid_ok & corr_ok & pay_ok), F.lit(MALFORMED))
                .otherwise(F.lit(VALID)))
-    keep = [c for c in env.columns] if keep_envelope else []
+    keep = list(env.columns) if keep_envelope else []
     return staged.select(*keep, *_rec_prefix(), et.alias("eventTime"), pay_uid.alias("paymentUID"),
                          corr.alias("correlationId"), payload.alias("payload"), outcome.alias("outcome"))
 
@@ -66,7 +66,7 @@ def classify_responses(env: DataFrame, keep_envelope: bool = True) -> DataFrame:
                .when(~F.col("_obj") | ~(bid_ok & pay_ok), F.lit(MALFORMED))
                .when(~status_ok, F.lit(UNKNOWN_STATUS))
                .otherwise(F.lit(VALID)))
-    keep = [c for c in env.columns] if keep_envelope else []
+    keep = list(env.columns) if keep_envelope else []
     return staged.select(*keep, *_rec_prefix(), bid.alias("bookingRequestId"), status.alias("status"),
                          payload.alias("payload"), outcome.alias("outcome"))
 

@@ -64,6 +64,12 @@ REQUEST_CASES = [
     (b'{"payload": "tab\\t \\u00e9 \xf0\x9f\x98\x80", "schemaVersion": 2}', "valid",
      (0, None, None, "tab\t é \U0001F600")),
     (b'{"correlationId": null, "paymentUID": "p\\u200b"}', "valid", (0, "p​", None, None)),
+    (b'{"eventTime": 1} x', "malformed_json", None),
+    (b'{"eventTime": 1} {"eventTime": 2}', "malformed_json", None),
+    (b'{"eventTime": 1}}', "malformed_json", None),
+    (b'{"eventTime": 1},', "malformed_json", None),
+    (b'{"eventTime": 1}, {"eventTime": 2}', "malformed_json", None),
+    (b' \t{"eventTime": 1}\r\n', "valid", (1, None, None, None)),
 ]
 
 
