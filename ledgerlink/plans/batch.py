@@ -53,22 +53,22 @@ def decode_booking_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inputs.responses(spark, tables_dir).select(*TYPED_RESPONSE)
 
 
-def write_dead_letters(classified: DataFrame, folder: str) -> DataFrame:
-    """Append the undecodable records of a classified log to ``folder``; return them read back."""
-    decode.dead_letters(classified).write.mode("append").parquet(folder)
-    return classified.sparkSession.read.parquet(folder)
+def write_dead_letters(dead: DataFrame, folder: str) -> DataFrame:
+    """Append dead letters to ``folder``; return them read back."""
+    dead.write.mode("append").parquet(folder)
+    return dead.sparkSession.read.parquet(folder)
 
 
 def dead_letter_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantined posting-request records with original bytes and reason, written to a folder."""
     folder = session.run_folder(spark, "dead-letter-requests")
-    return write_dead_letters(inputs.classified_requests(spark, tables_dir), folder).select(*DEAD_COLUMNS)
+    return write_dead_letters(inputs.dead_letters(spark, tables_dir, REQUEST_LOG), folder).select(*DEAD_COLUMNS)
 
 
 def dead_letter_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantined booking-response records with original bytes and reason, written to a folder."""
     folder = session.run_folder(spark, "dead-letter-responses")
-    return write_dead_letters(inputs.classified_responses(spark, tables_dir), folder).select(*DEAD_COLUMNS)
+    return write_dead_letters(inputs.dead_letters(spark, tables_dir, RESPONSE_LOG), folder).select(*DEAD_COLUMNS)
 
 
 def strip_type_header(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -302,10 +302,9 @@ def post_payments_batch(spark: SparkSession, tables_dir: str, output_root: str |
     Returns the published rows (booking requests and confirmations) as typed rows.
     """
     root = output_root or session.run_folder(spark, "post-payments")
-    req_c = inputs.classified_requests(spark, tables_dir, distinct=False)
-    resp_c = inputs.classified_responses(spark, tables_dir, distinct=False)
-    dead = (decode.dead_letters(req_c).unionByName(decode.dead_letters(resp_c))
-            .dropDuplicates(["topic", "partition", "offset"]))
+    req_c = inputs.classified_requests(spark, tables_dir)
+    resp_c = inputs.classified_responses(spark, tables_dir)
+    dead = decode.dead_letters(req_c).unionByName(decode.dead_letters(resp_c)).distinct()
     dead.write.mode("append").parquet(f"{root}/dead-letters")
     typed_resp = decode.typed(resp_c, decode.RESPONSE_FIELDS, ["topic"])
     w = inputs.materialize(correlate.walk(decode.typed(req_c, decode.REQUEST_FIELDS, ["topic"]), typed_resp))
@@ -382,8 +381,8 @@ def request_key_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def correlation_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row reconciling requests, responses, matches, orphans, overwrites, pending and dead letters."""
-    dead_req = decode.dead_letters(inputs.classified_requests(spark, tables_dir))
-    dead_resp = decode.dead_letters(inputs.classified_responses(spark, tables_dir))
+    dead_req = inputs.dead_letters(spark, tables_dir, REQUEST_LOG)
+    dead_resp = inputs.dead_letters(spark, tables_dir, RESPONSE_LOG)
     return reports.totals(inputs.walk(spark, tables_dir), dead_req, dead_resp)
 
 

@@ -16,22 +16,33 @@ def log(spark: SparkSession, tables_dir: str, table: str, distinct: bool = True)
     return topics.distinct_records(env) if distinct else env
 
 
-def classified_requests(spark, tables_dir, distinct=True) -> DataFrame:
-    return decode.classify_requests(log(spark, tables_dir, REQUEST_LOG, distinct))
+def classified_requests(spark, tables_dir) -> DataFrame:
+    """Every request-log row with its decoding verdict (copies included)."""
+    return decode.classify_requests(log(spark, tables_dir, REQUEST_LOG, distinct=False))
 
 
-def classified_responses(spark, tables_dir, distinct=True) -> DataFrame:
-    return decode.classify_responses(log(spark, tables_dir, RESPONSE_LOG, distinct))
+def classified_responses(spark, tables_dir) -> DataFrame:
+    """Every response-log row with its decoding verdict (copies included)."""
+    return decode.classify_responses(log(spark, tables_dir, RESPONSE_LOG, distinct=False))
 
 
 def requests(spark, tables_dir, distinct=True) -> DataFrame:
-    """Typed valid posting requests (with their topic)."""
-    return decode.typed(classified_requests(spark, tables_dir, distinct), decode.REQUEST_FIELDS, ["topic"])
+    """Typed valid posting requests (with their topic); with ``distinct`` copies collapse after decoding."""
+    typed = decode.typed(classified_requests(spark, tables_dir), decode.REQUEST_FIELDS, ["topic"])
+    return typed.distinct() if distinct else typed
 
 
 def responses(spark, tables_dir, distinct=True) -> DataFrame:
-    """Typed valid booking responses (with their topic)."""
-    return decode.typed(classified_responses(spark, tables_dir, distinct), decode.RESPONSE_FIELDS, ["topic"])
+    """Typed valid booking responses (with their topic); with ``distinct`` copies collapse after decoding."""
+    typed = decode.typed(classified_responses(spark, tables_dir), decode.RESPONSE_FIELDS, ["topic"])
+    return typed.distinct() if distinct else typed
+
+
+def dead_letters(spark, tables_dir, table: str) -> DataFrame:
+    """The distinct undecodable records of one log with the first reason that applies."""
+    classified = classified_requests(spark, tables_dir) if table == REQUEST_LOG \
+        else classified_responses(spark, tables_dir)
+    return decode.dead_letters(classified).distinct()
 
 
 def walk(spark, tables_dir, restored: DataFrame | None = None,

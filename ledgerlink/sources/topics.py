@@ -63,8 +63,13 @@ def read_kafka(spark: SparkSession, bootstrap: str, topic: str, stream: bool = T
 
 
 def distinct_records(env: DataFrame) -> DataFrame:
-    """One row per record: identical export copies, equal in (topic, partition, offset), collapse."""
-    return env.dropDuplicates(COORDINATES)
+    """One row per record: identical export copies, equal in (topic, partition, offset), collapse.
+
+    Exported copies of a record are identical rows, so whole rows serve as the
+    key: a hash aggregation with map-side combining, where keeping the first
+    value of every other column by coordinates would need a sort aggregation.
+    """
+    return env.distinct()
 
 
 def scan_log(spark: SparkSession, path: str) -> DataFrame:
