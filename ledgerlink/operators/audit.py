@@ -58,14 +58,18 @@ def produced(published_env: DataFrame) -> DataFrame:
                                 codec.lenient_text(F.col("value")).alias("value"))
 
 
-def offsets(distinct_env: DataFrame) -> DataFrame:
-    """Per (topic, partition): the next offset to read and the number of distinct records read."""
-    return distinct_env.groupBy("topic", "partition").agg(
+def offsets(env: DataFrame) -> DataFrame:
+    """Per (topic, partition): the next offset to read and the number of distinct records read.
+
+    Copies collapse on the coordinates alone, so only those columns are read.
+    """
+    return env.select("topic", "partition", "offset").distinct().groupBy("topic", "partition").agg(
         (F.max("offset") + 1).alias("next_offset"), F.count(F.lit(1)).alias("records"))
 
 
-def restore_sizes(distinct_changelog: DataFrame) -> DataFrame:
-    """Per changelog partition: first and last offset, records and upserts."""
-    return distinct_changelog.groupBy("partition").agg(
+def restore_sizes(changelog_env: DataFrame) -> DataFrame:
+    """Per changelog partition: first and last offset, records and upserts (copies counted once)."""
+    coords = changelog_env.select("topic", "partition", "offset", F.col("value").isNotNull().alias("upsert"))
+    return coords.distinct().groupBy("partition").agg(
         F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
-        F.count(F.lit(1)).alias("records"), F.count("value").alias("upserts"))
+        F.count(F.lit(1)).alias("records"), F.count(F.when(F.col("upsert"), 1)).alias("upserts"))

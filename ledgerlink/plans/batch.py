@@ -360,13 +360,14 @@ def audit_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def audit_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next offset and records read per input topic and partition."""
-    both = inputs.log(spark, tables_dir, REQUEST_LOG).unionByName(inputs.log(spark, tables_dir, RESPONSE_LOG))
+    both = (inputs.log(spark, tables_dir, REQUEST_LOG, distinct=False)
+            .unionByName(inputs.log(spark, tables_dir, RESPONSE_LOG, distinct=False)))
     return audit.offsets(both)
 
 
 def audit_restore(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size of a store restore per changelog partition."""
-    return audit.restore_sizes(inputs.log(spark, tables_dir, STORE_CHANGELOG))
+    return audit.restore_sizes(inputs.log(spark, tables_dir, STORE_CHANGELOG, distinct=False))
 
 
 def booking_id_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
