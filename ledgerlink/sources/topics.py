@@ -111,3 +111,34 @@ def write_topic(records: DataFrame, folder: str, topic: str, partitions: int = 8
 def read_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Read a published topic folder back: committed files only, envelope schema."""
     return spark.read.schema(ENVELOPE).parquet(folder)
+
+
+def write_kafka(records: DataFrame, bootstrap: str, topic: str) -> None:
+    """Publish key/value records (headers kept when present) to a Kafka topic; needs the Kafka connector.
+
+    Spark's Kafka sink is at-least-once: a retried task can publish a record twice.
+    """
+    cols = ["key", "value"] + (["headers"] if "headers" in records.columns else [])
+    (records.select(*cols).write.format("kafka")
+     .option("kafka.bootstrap.servers", bootstrap).option("topic", topic).save())
+
+
+def relay_to_kafka(spark: SparkSession, outbox_folder: str, bootstrap: str, checkpoint: str,
+                   topics_to_relay: tuple[str, ...]):
+    """Stream the committed rows of a streaming job's outbox folder to their Kafka topics.
+
+    The outbox is the exactly-once file sink of a streaming job (rows with
+    ``out_topic``, ``key``, ``value`` and the triggering record's
+    ``rec_topic``/``rec_partition``/``rec_offset``). Relaying is
+    at-least-once, so every record carries its source coordinates as headers
+    for consumers to drop redeliveries. Needs the Kafka connector.
+    """
+    schema = spark.read.parquet(outbox_folder).schema
+    rows = (spark.readStream.schema(schema).parquet(outbox_folder)
+            .filter(F.col("out_topic").isin(*topics_to_relay)))
+    coord = F.concat_ws("/", F.col("rec_topic"), F.col("rec_partition").cast("string"),
+                        F.col("rec_offset").cast("string"))
+    headers = F.array(F.struct(F.lit("x-source-record").alias("key"), F.encode(coord, "UTF-8").alias("value")))
+    return (rows.select(F.col("out_topic").alias("topic"), "key", "value", headers.alias("headers"))
+            .writeStream.format("kafka").option("kafka.bootstrap.servers", bootstrap)
+            .option("checkpointLocation", checkpoint).start())
