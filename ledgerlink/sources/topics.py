@@ -72,11 +72,6 @@ def distinct_records(env: DataFrame) -> DataFrame:
     return env.distinct()
 
 
-def scan_log(spark: SparkSession, path: str) -> DataFrame:
-    """An exported log read with its envelope schema, one row per distinct record."""
-    return distinct_records(read_log(spark, path))
-
-
 def with_sink_coordinates(records: DataFrame, topic: str, partitions: int) -> DataFrame:
     """Give outgoing key/value records a topic, a key-hashed partition, an offset and a write time.
 
