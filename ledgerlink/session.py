@@ -23,11 +23,11 @@ RECOMMENDED_CONF = {
 
 def build_session(app_name: str = "ledgerlink", master: str | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings; cluster settings win when given."""
+    """A session with the recommended settings (web UI off unless ``extra`` turns it on)."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for k, v in {**RECOMMENDED_CONF, **(extra or {})}.items():
+    for k, v in {**RECOMMENDED_CONF, "spark.ui.enabled": "false", **(extra or {})}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
 

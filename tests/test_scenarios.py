@@ -21,6 +21,7 @@ def _write_logs(spark, folder, requests, responses):
 
 
 def test_single_round_trip(spark, tmp_path):
+    # Payment ids, correlation ids and texts are made up for the test, as in the service's own tests.
     folder = str(tmp_path)
     _write_logs(spark, folder,
                 [("payment-1", {"eventTime": 1790000000000, "paymentUID": "payment-1", "correlationId": "corr-1",
@@ -38,6 +39,7 @@ def test_single_round_trip(spark, tmp_path):
 
 
 def test_round_trip_through_the_stand_in_service(spark, tmp_path):
+    # Made-up payment for the test.
     folder = str(tmp_path)
     _write_logs(spark, folder,
                 [("p1", {"eventTime": 1790000000000, "paymentUID": "p1", "correlationId": "c1",
