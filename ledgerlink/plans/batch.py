@@ -14,7 +14,7 @@ from ledgerlink import session
 from ledgerlink.functions import codec
 from ledgerlink.operators import audit, changelog, correlate, decode, encode, postings, reports
 from ledgerlink.plans import inputs
-from ledgerlink.schemas import (BOOKING_REQUEST_TOPIC, CONFIRMATION_TOPIC, REPARTITION_TOPIC,
+from ledgerlink.schemas import (BOOKING_REQUEST_TOPIC, CHANGELOG_TOPIC, CONFIRMATION_TOPIC, REPARTITION_TOPIC,
                                 REQUEST_LOG, RESPONSE_LOG, STORE_CHANGELOG)
 from ledgerlink.sources import topics
 
@@ -223,9 +223,9 @@ def restore_pending(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def compact_store_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The changelog compacted to each booking id's surviving entry, written as a new topic folder."""
-    folder = f"{session.run_folder(spark, 'compacted')}/{STORE_CHANGELOG}"
+    folder = f"{session.run_folder(spark, 'compacted')}/{CHANGELOG_TOPIC}"
     survivors = changelog.compact(inputs.store_changelog(spark, tables_dir, distinct=False))
-    (survivors.select("key", "value", F.lit(STORE_CHANGELOG).alias("topic"), "partition", "offset", "timestamp",
+    (survivors.select("key", "value", F.lit(CHANGELOG_TOPIC).alias("topic"), "partition", "offset", "timestamp",
                       F.lit(0).alias("timestampType"),
                       F.array().cast("array<struct<key:string,value:binary>>").alias("headers"))
      .write.mode("append").parquet(folder))
@@ -296,10 +296,14 @@ def published_rows(w: DataFrame, clock: Column | None = None) -> DataFrame:
     return br.unionByName(conf).select(*OUT_COLUMNS)
 
 
-def post_payments_batch(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
+def post_payments_batch(spark: SparkSession, tables_dir: str, output_root: str | None = None,
+                        write_store_changelog: bool = False) -> DataFrame:
     """The whole flow as a backfill: dead letters, booking requests, confirmations and orphans written out.
 
-    Returns the published rows (booking requests and confirmations) as typed rows.
+    With ``write_store_changelog`` the run's store changes are also written as a
+    store-changelog topic folder, which a later run restores its pending
+    requests from. Returns the published rows (booking requests and
+    confirmations) as typed rows.
     """
     root = output_root or session.run_folder(spark, "post-payments")
     req_c = inputs.classified_requests(spark, tables_dir)
@@ -309,6 +313,9 @@ def post_payments_batch(spark: SparkSession, tables_dir: str, output_root: str |
     typed_resp = decode.typed(resp_c, decode.RESPONSE_FIELDS, ["topic"])
     w = inputs.materialize(correlate.walk(decode.typed(req_c, decode.REQUEST_FIELDS, ["topic"]), typed_resp))
     correlate.orphans(w).write.mode("append").parquet(f"{root}/orphans")
+    if write_store_changelog:
+        (changelog.encode_change_feed(correlate.changelog(w), CHANGELOG_TOPIC)
+         .write.mode("append").parquet(f"{root}/{CHANGELOG_TOPIC}"))
     out = inputs.materialize(published_rows(w))
     for topic, build in ((BOOKING_REQUEST_TOPIC, encode.encode_booking_requests),
                          (CONFIRMATION_TOPIC, encode.encode_posting_confirmations)):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlink import session
 from ledgerlink.operators import changelog, correlate, decode, sequence
-from ledgerlink.schemas import REQUEST_LOG, RESPONSE_LOG, STORE_CHANGELOG
+from ledgerlink.schemas import CHANGELOG_TOPIC, REQUEST_LOG, RESPONSE_LOG, STORE_CHANGELOG
 from ledgerlink.sources import topics
 
 
@@ -50,7 +50,7 @@ def walk(spark, tables_dir, restored: DataFrame | None = None,
     """The correlation walk over both logs. Copies collapse inside the walk's own exchange."""
     return correlate.walk(requests(spark, tables_dir, distinct=False),
                           responses(spark, tables_dir, distinct=False), restored=restored, bucket_ms=bucket_ms,
-                          store_topic=STORE_CHANGELOG)
+                          store_topic=CHANGELOG_TOPIC)
 
 
 def store_changelog(spark, tables_dir, distinct=True) -> DataFrame:
