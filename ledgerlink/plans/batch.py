@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlink import session
 from ledgerlink.functions import codec
-from ledgerlink.operators import audit, changelog, correlate, decode, encode, postings, reports
+from ledgerlink.operators import audit, changelog, correlate, decode, encode, postings, reports, sequence
 from ledgerlink.plans import inputs
 from ledgerlink.schemas import (BOOKING_REQUEST_TOPIC, CHANGELOG_TOPIC, CONFIRMATION_TOPIC, REPARTITION_TOPIC,
                                 REQUEST_LOG, RESPONSE_LOG, STORE_CHANGELOG)
@@ -417,3 +417,9 @@ def busiest_booking_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def orphan_reasons_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily orphan responses split by reason: null key, repeated, early or unknown booking id."""
     return reports.orphan_reasons_by_day(inputs.walk(spark, tables_dir))
+
+
+def largest_correlation_slices(spark: SparkSession, tables_dir: str, bucket_ms: int | None = None) -> DataFrame:
+    """The twenty largest (booking id, time slice) groups of the correlation walk."""
+    width = bucket_ms or sequence.DEFAULT_BUCKET_MS
+    return reports.largest_slices(inputs.walk(spark, tables_dir, bucket_ms=width), width)
