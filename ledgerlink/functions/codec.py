@@ -2,8 +2,10 @@
 
 Everything here returns a ``Column`` built from Spark's own functions, so the
 expressions stay inside whole-stage code generation. JSON is parsed once per
-record into a VARIANT and the declared fields are read from it; strictness
-(double quotes only, no NaN, no leading zeros) comes from the variant parser.
+record into a VARIANT and the declared fields are read from it. Strictness
+(double quotes only, no NaN, no leading zeros, no duplicate keys) comes from
+the variant parser; text after the first value is rejected by parsing the
+value wrapped in brackets (see ``with_parsed_value``).
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from ledgerlink.schemas import (BOOKING_ID_SUFFIX, NULL_TEXT, STATUS_NAMES,
 
 # JSON insignificant white space.
 JSON_SPACE = " \t\r\n"
+# Variant type names a JSON integer parses to.
 INTEGRAL_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
