@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlink.operators import correlate
 from ledgerlink.plans import batch, inputs
 from tests.helpers import valid_requests, valid_responses
-from tests.reference_model import correlate as model
+from tests.sequential_model import correlate as model
 
 REQ_SCHEMA = ("rec_key string, rec_partition int, rec_offset bigint, rec_ts bigint, eventTime bigint, "
               "paymentUID string, correlationId string, payload string")

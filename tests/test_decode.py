@@ -9,7 +9,7 @@ from ledgerlink.operators import decode
 from ledgerlink.plans import batch
 from ledgerlink.schemas import ENVELOPE
 from tests.helpers import distinct_records
-from tests.reference_decoder import decode_request, decode_response
+from tests.rules_decoder import decode_request, decode_response
 
 
 def _by_coords(rows):
@@ -17,7 +17,7 @@ def _by_coords(rows):
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_requests_match_reference_decoder(spark, request, folder):
+def test_requests_match_rules_decoder(spark, request, folder):
     d = request.getfixturevalue(folder)
     got_ok = _by_coords(batch.decode_posting_requests(spark, d).select(
         "rec_partition", "rec_offset", "eventTime", "paymentUID", "correlationId", "payload").collect())
@@ -32,7 +32,7 @@ def test_requests_match_reference_decoder(spark, request, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_responses_match_reference_decoder(spark, request, folder):
+def test_responses_match_rules_decoder(spark, request, folder):
     d = request.getfixturevalue(folder)
     got_ok = _by_coords(batch.decode_booking_responses(spark, d).select(
         "rec_partition", "rec_offset", "bookingRequestId", "status", "payload").collect())
