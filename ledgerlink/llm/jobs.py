@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlink.llm import decontamination, frames, line_dedup, mixing, sentence_dedup, token_counts
+from ledgerlink.llm import decontamination, frames, line_dedup, mixing, sentence_dedup, simhash, token_counts
 
 #: A document with more tokens than this doesn't fit the model's context.
 CONTEXT_TOKENS = 512
@@ -48,3 +48,9 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "source", mixing.word_count(F.col("text")).alias("size")))
     mixed = mixing.mix_sources(sizes, size_col="size")
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SimHash fingerprint and group of near duplicates of every document."""
+    found = simhash.near_duplicates(table(spark, tables_dir, "documents"), shingle=3, bits=2)
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))

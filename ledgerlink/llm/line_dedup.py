@@ -21,9 +21,9 @@ def split_lines(text: str) -> list[str]:
 def windows(text: str, size: int = WINDOW):
     """Each run of ``size`` lines that hold more than white space; blank lines between them belong to the run."""
     lines = [(i, stripped) for i, x in enumerate(split_lines(text)) if (stripped := x.strip())]
+    prints = [repeats.fingerprint(x) for _, x in lines]
     for k in range(len(lines) - size + 1):
-        run = lines[k:k + size]
-        yield "\n".join(x for _, x in run), run[0][0], run[-1][0] + 1
+        yield b"".join(prints[k:k + size]), lines[k][0], lines[k + size - 1][0] + 1
 
 
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = WINDOW) -> DataFrame:

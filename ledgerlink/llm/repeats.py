@@ -22,20 +22,24 @@ from pyspark.sql import functions as F
 
 from ledgerlink.llm import frames
 
-#: A run: (text to hash, first position, end position), positions counted in units.
-Runs = Callable[[str], Iterable[tuple[str, int, int]]]
+#: A run: (fingerprints of its units, first position, end position), positions counted in units.
+Runs = Callable[[str], Iterable[tuple[bytes, int, int]]]
 
 _RUNS = "doc_id long, h1 long, h2 long, start int, stop int, again boolean"
 
 
+def fingerprint(unit: str) -> bytes:
+    return xxhash.xxh3_128_digest(unit.encode())
+
+
 def hash_runs(texts: DataFrame, runs: Runs) -> DataFrame:
     """The runs of each text; ``again`` marks those that the same text already held."""
     def work(ids, values):
         doc, digests, start, stop, again = [], [], [], [], []
         for i, value in zip(ids, values):
             seen = set()
-            for text, a, b in runs(value.decode()):
-                digest = xxhash.xxh3_128_digest(text.encode())
+            for run, a, b in runs(value.decode()):
+                digest = xxhash.xxh3_128_digest(run)
                 doc.append(i)
                 digests.append(digest)
                 start.append(a)
@@ -55,11 +59,8 @@ def covered(texts: DataFrame, runs: Runs) -> DataFrame:
              .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
              .filter("first_doc < last_doc").drop("last_doc"))
     # Written first, so that both sides of the join are plain shuffles and a hot hash's rows can be split.
-    later = every.join(frames.materialize(first), ["h1", "h2"]).filter("doc_id > first_doc and not again")
-    span = F.struct("start", "stop")
-    return (later.select("doc_id", span.alias("span"))
-            .union(every.filter("again").select("doc_id", span))
-            .groupBy("doc_id").agg(F.collect_list("span").alias("spans")))
+    later = every.join(frames.materialize(first), ["h1", "h2"], "left").filter("again or doc_id > first_doc")
+    return later.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
 
 def cut_out(docs: DataFrame, spans: DataFrame, id_col: str, text_col: str,

@@ -26,16 +26,18 @@ def spans(text: str, sentences: int = SENTENCES, words: int = WORDS):
     Where a span starts fixes where it ends, so equal passages have equal spans;
     the least number of words keeps chance repeats of very short sentences apart.
     """
-    parts = [x.split() for x in split_sentences(text)]
+    parts = [" ".join(x.split()) for x in split_sentences(text)]
+    sizes = [x.count(" ") + 1 if x else 0 for x in parts]
+    prints = [repeats.fingerprint(x) for x in parts]
     end = held = 0
-    for begin in range(len(parts)):
+    for begin, size in enumerate(sizes):
         while end < len(parts) and (end - begin < sentences or held < words):
-            held += len(parts[end])
+            held += sizes[end]
             end += 1
         if end - begin < sentences or held < words:
             return
-        yield " ".join(w for part in parts[begin:end] for w in part), begin, end
-        held -= len(parts[begin])
+        yield b"".join(prints[begin:end]), begin, end
+        held -= size
 
 
 def dedup_sentences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -27,37 +27,32 @@ PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 #: Texts with others are cut by the library itself.
 _OTHERS = regex.compile(r"[^\x00-\x1b\x20-\x84\x86-ȳ‐-‧€]")
 
+#: How byte-level vocabularies write bytes: printable Latin-1 characters stand for themselves, the rest, in order,
+#: for the characters from U+0100 on.
+_PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_BYTE_NAMES = {b: 0x100 + k for k, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
 #: A worker's cache starts anew beyond so many entries; longer pre-tokens are not kept.
 CACHE_ENTRIES, CACHE_LENGTH = 1 << 20, 64
 
 
-class _Cache(dict):
-    """Second tier: pre-token lengths met by this worker, encoded on a miss."""
+class _Lengths(dict):
+    """Both tiers: the broadcast table, and above it the pre-tokens that this worker has had to encode."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
-        self.tokenizer = tokenizer
+    def __init__(self, frequent: dict[str, int], tokenizer: Tokenizer):
+        super().__init__(frequent)
+        self.frequent, self.model = frequent, tokenizer.model
 
     def __missing__(self, word: str) -> int:
-        n = len(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        n = len(self.model.tokenize(word.encode().decode("latin-1").translate(_BYTE_NAMES)))
         if len(word) <= CACHE_LENGTH:
-            if len(self) >= CACHE_ENTRIES:
+            if len(self) >= len(self.frequent) + CACHE_ENTRIES:
                 self.clear()
+                self.update(self.frequent)
             self[word] = n
         return n
 
 
-class _Frequent(dict):
-    """First tier: the broadcast table; other pre-tokens go on to the worker's cache."""
-
-    def __init__(self, lengths: dict[str, int], others: _Cache):
-        super().__init__(lengths)
-        self.others = others
-
-    def __missing__(self, word: str) -> int:
-        return self.others[word]
-
-
 def frequent_lengths(tokenizer: Tokenizer) -> dict[str, int]:
     """Token counts of the vocabulary's strings that are whole pre-tokens."""
     words = {tokenizer.decode([i]) for i in tokenizer.get_vocab(with_added_tokens=False).values()}
@@ -69,7 +64,7 @@ class _Counter:
     def __init__(self, definition: str, lengths: dict[str, int]):
         self.tokenizer = Tokenizer.from_str(definition)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.length = _Frequent(lengths, _Cache(self.tokenizer)).__getitem__
+        self.length = _Lengths(lengths, self.tokenizer).__getitem__
 
     def count(self, text: str) -> int:
         if any(s in text for s in self.special):
