@@ -183,8 +183,14 @@ def without_spans(text: Column, spans: Column) -> Column:
     return cut(text, spans)
 
 
-def remove_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **options) -> DataFrame:
-    """``docs`` with benchmark passages cut out of the texts; other columns and clean texts stay as they are."""
+def remove_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", drop_emptied: bool = False,
+                 **options) -> DataFrame:
+    """``docs`` with benchmark passages cut out of the texts; other columns and clean texts stay as they are.
+
+    With ``drop_emptied``, documents that held nothing but such passages go.
+    """
     found = find_leaks(docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text")), benchmark, **options)
-    return found.select(*[without_spans(F.col("text"), F.col("leaks.spans")).alias(c) if c == text_col else F.col(f"row.`{c}`")
-                          for c in docs.columns])
+    if drop_emptied:
+        found = found.filter("leaks.n_hit = 0 or leaks.n_hit < leaks.n_words")
+    return found.select(*[without_spans(F.col("text"), F.col("leaks.spans")).alias(c) if c == text_col
+                          else F.col(f"row.`{c}`") for c in docs.columns])
