@@ -3,7 +3,7 @@
 A position has an earlier match if, in suffix order, the previous or next
 position of an earlier document shares at least ``LENGTH`` bytes with it. One
 suffix array over a whole corpus fits no machine, so suffixes are dealt out such
-that those with equal beginnings meet: by the least hash among the 16-byte strings
+that those with equal beginnings meet: by the least hash among the 12-byte strings
 in their first ``LENGTH`` bytes. Neighbouring suffixes mostly share that hash and
 travel as one segment of text. Each shard puts its suffixes in order, as far as
 the first ``LENGTH`` bytes; in a run of equals every position but those of the
@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 
 from ledgerlink.llm import frames
 
-LENGTH, GRAM = 50, 16
+LENGTH, GRAM = 50, 12
 
 #: Bytes of text whose segments make one shard, and positions that are put in order at once.
-SHARD_BYTES, ORDER_ROWS = 4 << 20, 1 << 18
+SHARD_BYTES, ORDER_ROWS = 8 << 20, 1 << 18
 
 _SHARD = "shard int, doc array<long>, meta binary, text binary"
 _SPANS = "doc_id long, start int, stop int"
@@ -35,7 +35,8 @@ _SPANS = "doc_id long, start int, stop int"
 def gram_hashes(data: bytes) -> np.ndarray:
     """A hash of the ``GRAM`` bytes from each position; ``data`` has that many more at its end."""
     words = np.ndarray(len(data) - 7, "<u8", data, strides=(1,)).astype(np.uint64)
-    mixed = words[:-8] * np.uint64(0x9E3779B97F4A7C15) ^ (words[8:] + np.uint64(0x632BE59BD9B4E019)) * np.uint64(0xC2B2AE3D27D4EB4F)
+    apart = GRAM - 8
+    mixed = words[:-apart] * np.uint64(0x9E3779B97F4A7C15) ^ (words[apart:] + np.uint64(0x632BE59BD9B4E019)) * np.uint64(0xC2B2AE3D27D4EB4F)
     mixed ^= mixed >> np.uint64(31)
     mixed *= np.uint64(0xD6E8FEB86659FD93)
     return mixed ^ (mixed >> np.uint64(32))
@@ -81,7 +82,7 @@ def _deal(shards: int, length: int):
             sent[k] = first.setdefault(part, d) == d
         out: dict[str, list] = {"shard": [], "doc": [], "meta": [], "text": []}
         cuts = np.flatnonzero(np.diff(shard)) + 1
-        pack = zstandard.ZstdCompressor(level=3)
+        pack = zstandard.ZstdCompressor(level=6)
         for a, b in zip([0, *cuts], [*cuts, len(shard)]) if len(shard) else ():
             own = np.sort(np.unique(doc[a:b]))
             new = sent[a:b]
@@ -96,6 +97,13 @@ def _deal(shards: int, length: int):
     return work
 
 
+def _least(data: bytes, n: np.ndarray, length: int) -> np.ndarray:
+    """For joined segments of ``n`` positions each, the hash by which they were dealt: the least within each."""
+    begin = np.concatenate([[0], np.cumsum(n + length - 1)])[:-1]
+    edge = np.stack([begin, begin + n + length - GRAM], axis=1).ravel()
+    return np.minimum.reduceat(gram_hashes(data + bytes(GRAM)), edge)[::2] if len(n) else np.empty(0, np.uint64)
+
+
 def _match(length: int):
     """Put a shard's suffixes in order and return what earlier documents hold."""
     def spans(doc, at, covered_from, covered_to):
@@ -103,7 +111,7 @@ def _match(length: int):
                          "stop": pa.array(at + covered_to + length - 1, pa.int32())})
 
     def work(shard: pa.Table) -> pa.Table:
-        unpack, found, kept, texts = zstandard.ZstdDecompressor(), [], [], []
+        unpack, found, kept, texts, least = zstandard.ZstdDecompressor(), [], [], [], []
         for own, meta, text in zip(*(shard.column(c) for c in ("doc", "meta", "text"))):
             raw = np.frombuffer(unpack.decompress(meta.as_py()), np.uint8).reshape(4, -1).T
             which, at, n, new = np.ascontiguousarray(raw).view("<i4").reshape(4, -1).astype(np.int64)
@@ -111,15 +119,14 @@ def _match(length: int):
             found.append(spans(doc[~new], at[~new], 0, n[~new]))
             kept.append(np.stack([doc[new], at[new], n[new]]))
             texts.append(unpack.decompress(text.as_py()))
+            least.append(_least(texts[-1], n[new], length))
         doc, at, n = np.concatenate(kept, axis=1)
-        data = b"".join([*texts, bytes(GRAM + 8)])
+        data, least = b"".join(texts), np.concatenate(least)
         texts.clear()
         begin = np.concatenate([[0], np.cumsum(n + length - 1)])[:-1]
-        # The hash by which a segment was dealt is the least within it; one that no other segment has needs no look.
-        edge = np.stack([begin, begin + n + length - GRAM], axis=1).ravel()
-        least = np.minimum.reduceat(gram_hashes(data), edge)[::2] if len(n) else np.empty(0, np.uint64)
         by = np.argsort(least, kind="stable")
         group = np.cumsum(np.concatenate([[0], np.diff(least[by].view(np.int64)) != 0])[:len(by)])
+        # A segment whose hash no other one has needs no look.
         by = by[np.bincount(group)[group] > 1] if len(by) else by
         group = np.cumsum(np.concatenate([[0], np.diff(least[by].view(np.int64)) != 0])[:len(by)])
         windows = np.ndarray(max(0, len(data) - length + 1), f"S{length}", data, strides=(1,))
