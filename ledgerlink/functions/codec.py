@@ -70,17 +70,21 @@ def with_parsed_value(df: DataFrame, value: Column, name: str = "_v") -> DataFra
     """Add ``name``: the record value parsed once into a VARIANT, null unless it is exactly one JSON value.
 
     The parser stops after the first complete value and ignores what follows,
-    so the text is parsed wrapped in brackets: anything after the first value
-    then either breaks the parse or shows up as a second element. The parse
+    so the text is parsed as the first element of an array whose second and
+    last element is the text's own hash. Text that holds more than one value, or
+    closes the array itself, leaves something else there. Of repeated keys the
+    last counts, which the parser does under a session setting made here. The parse
     and the extraction of the single value sit in one-row generators, which
     the optimizer does not push filters through, so a later filter on the decoding verdict reads the parsed value
     instead of parsing the text again for every field it checks.
     """
     text = text_of(value)
-    wrapped = F.try_parse_json(F.when(F.is_valid_utf8(text), F.concat(F.lit("["), text, F.lit("]"))))
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    own = F.xxhash64(text)
+    wrapped = F.try_parse_json(F.when(F.is_valid_utf8(text), F.concat(F.lit("["), text, F.lit(","), own, F.lit("]"))))
     staged = df.select("*", F.inline(F.array(F.struct(wrapped.alias("_wrapped")))))
     w = F.col("_wrapped")
-    one = w.isNotNull() & F.variant_get(w, "$[1]", "variant").isNull()
+    one = (F.try_variant_get(w, "$[1]", "bigint") == own) & F.variant_get(w, "$[2]", "variant").isNull()
     element = F.when(one, F.variant_get(w, "$[0]", "variant"))
     return staged.select("*", F.inline(F.array(F.struct(element.alias(name))))).drop("_wrapped")
 
@@ -117,8 +121,10 @@ def epoch_field(v: Column, field: str) -> tuple[Column, Column]:
     """
     kind = _kind(v, field)
     dec = F.try_variant_get(v, f"$.{field}", "decimal(38,9)")
+    # The digits before the point, as a cast to a decimal would round long fractions up.
+    whole = F.regexp_extract(F.trim(F.try_variant_get(v, f"$.{field}", "string")), r"^([+-]?[0-9]+)([.][0-9]*)?$", 1)
     number = F.when(kind.isin(*INTEGRAL_KINDS), F.try_variant_get(v, f"$.{field}", "bigint")) \
-        .otherwise(dec.try_cast("bigint"))
+        .when(whole != "", whole.try_cast("bigint")).otherwise(dec.try_cast("bigint"))
     absent = kind.isNull() | (kind == "VOID")
     bad_kind = (kind == "BOOLEAN") | _is_nested(kind)
     val = F.when(absent, F.lit(0).cast("bigint")).when(bad_kind, F.lit(None).cast("bigint")).otherwise(number)

@@ -22,7 +22,7 @@ STATE_FIELDS = ["stored_at", "eventTime", "paymentUID", "correlationId", "payloa
 
 def decode_changelog(env: DataFrame) -> DataFrame:
     """Typed upserts and deletes of changelog records (one row per input row)."""
-    rest = F.when(F.length("value") >= 8, F.substring("value", 9, 1 << 30))
+    rest = F.when(F.length("value") >= 8, F.substring(F.col("value"), F.lit(9), F.length("value")))
     c = decode.classify_requests(env, value=rest)
     is_delete = F.col("value").isNull()
     ok = F.col("outcome") == decode.VALID

@@ -19,6 +19,7 @@ def rekey_by_booking_id(requests: DataFrame) -> DataFrame:
 
 
 TOPIC_PARTITION = "topic_partition"
+WRITERS = 4
 
 
 def repartition_by_key(rekeyed: DataFrame, folder: str, partitions: int) -> DataFrame:
@@ -26,14 +27,15 @@ def repartition_by_key(rekeyed: DataFrame, folder: str, partitions: int) -> Data
 
     The written folder plays the role of the intermediate repartition topic:
     each booking id hashes to one ``topic_partition=<n>`` directory, as a
-    Kafka producer's partitioner would place it. Tasks write their rows into
-    those directories directly, so no shuffle is needed and a busy booking
-    id is written by many tasks rather than one. Rows and their source
-    coordinates are unchanged.
+    Kafka producer's partitioner would place it. Rows are shuffled by directory
+    and one of ``WRITERS`` salts, so a directory gets at most that many files a
+    run and a busy booking id is still written by several tasks. Rows and their
+    source coordinates are unchanged.
     """
-    part = F.pmod(F.hash(F.col("rec_key")), F.lit(partitions)).alias(TOPIC_PARTITION)
-    rekeyed.select("*", part).write.mode("append").partitionBy(TOPIC_PARTITION).parquet(folder)
-    return rekeyed.sparkSession.read.parquet(folder)
+    placed = rekeyed.withColumn(TOPIC_PARTITION, F.pmod(F.hash(F.col("rec_key")), F.lit(partitions)))
+    salt = F.pmod(F.xxhash64("rec_partition", "rec_offset"), F.lit(WRITERS))
+    placed.repartition(TOPIC_PARTITION, salt).write.mode("append").partitionBy(TOPIC_PARTITION).parquet(folder)
+    return rekeyed.sparkSession.read.schema(placed.schema).parquet(folder)
 
 
 def project_booking_request(requests: DataFrame, extra: list[str] = ()) -> DataFrame:

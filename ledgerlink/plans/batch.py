@@ -86,7 +86,7 @@ def rekey_by_booking_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repartition_by_key(spark: SparkSession, tables_dir: str, partitions: int | None = None) -> DataFrame:
-    """Re-keyed requests written through the repartition folder, one file per booking id's partition."""
+    """Re-keyed requests written through the repartition folder, a few files per booking id's partition."""
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     folder = f"{session.run_folder(spark, 'repartition')}/{REPARTITION_TOPIC}"
     return postings.repartition_by_key(rekey_by_booking_id(spark, tables_dir), folder, n).select(*TYPED_REQUEST)
@@ -197,9 +197,9 @@ def strict(pairs: DataFrame, orphans: DataFrame) -> DataFrame:
     msg = F.concat(F.lit("response with nothing pending: booking id "), F.coalesce(F.col("o.rec_key"), F.lit("<null>")),
                    F.lit(", partition "), F.col("o.rec_partition").cast("string"),
                    F.lit(", offset "), F.col("o.rec_offset").cast("string"))
-    guard = first.select(F.when(F.col("o").isNotNull(), F.raise_error(msg)).alias("g")).filter(F.col("g").isNotNull())
-    nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in pairs.schema.fields]
-    return pairs.unionByName(guard.select(*nulls))
+    # A scalar subquery is evaluated before any pair is read, so limit, first and count fail as well.
+    clean = first.select(F.when(F.col("o").isNull(), F.lit(True)).otherwise(F.raise_error(msg).cast("boolean"))).scalar()
+    return pairs.filter(clean)
 
 
 def stale_pending_requests(spark: SparkSession, tables_dir: str, as_of: int | None = None,

@@ -58,6 +58,13 @@ REQUEST_CASES = [
     (b'\xff\xfe{"eventTime": 1}', "malformed_json", None),
     (b'{"eventTime": "12", "paymentUID": "A "}', "valid", (12, "A ", None, None)),
     (b'{"eventTime": -1.9}', "valid", (-1, None, None, None)),
+    (b'{"eventTime": 1593000000000.9999999999}', "valid", (1593000000000, None, None, None)),
+    (b'{"eventTime": "7.99999999999999"}', "valid", (7, None, None, None)),
+    (b'{"eventTime": 2, "note": 1, "note": 2}', "valid", (2, None, None, None)),
+    (b'{"paymentUID": "x"}]}', "malformed_json", None),
+    (b'{"paymentUID": "x"}], [{"a": 1}', "malformed_json", None),
+    (b'{"paymentUID": "x"}, {"a": 1}', "malformed_json", None),
+    (b'{"paymentUID": "x"} {}', "malformed_json", None),
     (b'{"eventTime": true}', "malformed_json", None),
     (b'{"eventTime": "soon"}', "malformed_json", None),
     (b'{"payload": {"note": "x"}}', "malformed_json", None),

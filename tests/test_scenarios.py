@@ -1,4 +1,4 @@
-"""The two end-to-end scenarios of the original service, from wire records to published records."""
+"""Two end-to-end scenarios, from wire records to published records."""
 
 import json
 import os
@@ -21,20 +21,20 @@ def _write_logs(spark, folder, requests, responses):
 
 
 def test_single_round_trip(spark, tmp_path):
-    # Payment ids, correlation ids and texts are made up for the test, as in the service's own tests.
+    # Payment ids, correlation ids and texts are made up for the test.
     folder = str(tmp_path)
     _write_logs(spark, folder,
-                [("payment-1", {"eventTime": 1790000000000, "paymentUID": "payment-1", "correlationId": "corr-1",
-                                "payload": "Posting request for payment-1"})],
-                [("payment-1-b", {"bookingRequestId": "payment-1-b", "status": "SUCCESS",
-                                  "payload": "Booking processed for payment-1-b"})])
+                [("rent-0726", {"eventTime": 1790000000000, "paymentUID": "rent-0726", "correlationId": "trace-88f",
+                                "payload": "Rent for July"})],
+                [("rent-0726-b", {"bookingRequestId": "rent-0726-b", "status": "SUCCESS",
+                                  "payload": "entered in the ledger"})])
     rows = {r.out_topic: r for r in batch.post_payments_batch(spark, folder).collect()}
     br = rows["posting.booking.request"]
-    assert (br.rec_key, br.bookingRequestId, br.payload) == ("payment-1-b", "payment-1-b",
-                                                             "Booking request for payment-1")
+    assert (br.rec_key, br.bookingRequestId, br.payload) == ("rent-0726-b", "rent-0726-b",
+                                                             "Booking request for rent-0726")
     pc = rows["posting.orchestrator.response"]
-    assert (pc.rec_key, pc.correlationId, pc.payload, pc.status) == ("payment-1", "corr-1",
-                                                                     "Posting complted for payment-1", "SUCCESS")
+    assert (pc.rec_key, pc.correlationId, pc.payload, pc.status) == ("rent-0726", "trace-88f",
+                                                                     "Posting complted for rent-0726", "SUCCESS")
     assert pc.eventTime is not None
 
 
@@ -42,11 +42,11 @@ def test_round_trip_through_the_stand_in_service(spark, tmp_path):
     # Made-up payment for the test.
     folder = str(tmp_path)
     _write_logs(spark, folder,
-                [("p1", {"eventTime": 1790000000000, "paymentUID": "p1", "correlationId": "c1",
-                         "payload": "test-containers"})], [])
+                [("fee-31", {"eventTime": 1790000000000, "paymentUID": "fee-31", "correlationId": "trace-90a",
+                         "payload": "gym membership"})], [])
     stub = batch.respond_to_bookings(spark, folder).first()
-    assert (stub.rec_key, stub.bookingRequestId, stub.status, stub.payload) == ("p1-b", "p1-b", "SUCCESS",
+    assert (stub.rec_key, stub.bookingRequestId, stub.status, stub.payload) == ("fee-31-b", "fee-31-b", "SUCCESS",
                                                                                 "Successfully booked")
     conf = batch.round_trip_through_stub(spark, folder).first()
-    assert (conf.rec_key, conf.correlationId, conf.payload, conf.status) == ("p1", "c1", "Posting complted for p1",
+    assert (conf.rec_key, conf.correlationId, conf.payload, conf.status) == ("fee-31", "trace-90a", "Posting complted for fee-31",
                                                                              "SUCCESS")
