@@ -86,9 +86,10 @@ class Chain:
             apart = apart / np.sqrt(count * max(share * (1 - share), 1e-9) + 1)
             chosen.update(np.argsort(-apart, kind="stable")[:size // labels.shape[1]].tolist())
         self.column = {int(known[c]): k for k, c in enumerate(sorted(chosen))}
+        held = [self.columns(own) for own in held]
         fold, before, self.weights = np.arange(len(held)) % folds, np.ones((len(held), 1)), []
         for k, label in enumerate(labels.T):
-            rows = self._rows(held, before)
+            rows = Rows(held, len(self.column), before)
             self.weights.append(fit(rows, label, np.ones(len(label))))
             if k + 1 == labels.shape[1]:
                 break  # no later model asks for the last one's predictions
@@ -97,15 +98,14 @@ class Chain:
                 apart[fold == f] = probability(rows.scores(fit(rows, label, fold != f)))[fold == f]
             before = np.column_stack([before, apart])
 
-    def _rows(self, held, dense: np.ndarray) -> Rows:
-        get = self.column.get
-        return Rows([np.array([c for h in own if (c := get(int(h))) is not None], np.int64) for own in held],
-                    len(self.column), dense)
+    def columns(self, own) -> np.ndarray:
+        """The columns of those of a text's features that the models know; the rest needn't be kept."""
+        return np.array(sorted(c for h in own if (c := self.column.get(int(h))) is not None), np.int64)
 
-    def predict(self, held) -> np.ndarray:
-        """The probability of each category, a column each."""
+    def predict(self, held: list[np.ndarray]) -> np.ndarray:
+        """The probability of each category, a column each, for the ``columns`` of some texts."""
         before = np.ones((len(held), 1))
-        rows = self._rows(held, before)
+        rows = Rows(held, len(self.column), before)
         for weight in self.weights:
             rows.dense = before
             before = np.column_stack([before, probability(rows.scores(weight))])
@@ -141,7 +141,8 @@ def predict(docs: DataFrame, chain: Chain, categories: Sequence[str], text_col:
 
     @F.arrow_udf(f"struct<{','.join(f'`{c}`:double' for c in categories)}>")
     def of(texts: pa.Array) -> pa.Array:
-        found = sent.value.predict([features(t.as_py() or b"") for t in texts.cast(pa.binary())])
+        chain = sent.value
+        found = chain.predict([chain.columns(features(t.as_py() or b"")) for t in texts.cast(pa.binary())])
         return pa.StructArray.from_arrays([pa.array(np.ascontiguousarray(c)) for c in found.T], list(categories))
 
     text: Column = F.col(text_col)
