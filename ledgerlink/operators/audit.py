@@ -25,15 +25,6 @@ GROUP BY partition
 STAGES = ["peek-request-source", "peek-request-sink", "peek-response-source", "peek-response-sink"]
 
 
-def tap(df: DataFrame, name: str) -> DataFrame:
-    """Observe the rows passing this point under ``name`` (a row count) without changing them.
-
-    The count is published as a Spark observed metric of the query that
-    consumes the frame, batch or streaming.
-    """
-    return df.observe(name, F.count(F.lit(1)).alias("records"))
-
-
 def stage_counts(counts: dict[str, DataFrame]) -> DataFrame:
     """One row per stage with the number of rows of its frame; a stage with no rows reports 0."""
     parts = [df.groupBy().agg(F.count(F.lit(1)).alias("records")).select(F.lit(stage).alias("stage"), "records")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlink.functions import codec
-from ledgerlink.operators import decode
+from ledgerlink.operators import decode, sequence
 from ledgerlink.schemas import ENVELOPE
 
 UPSERT, DELETE, CORRUPT = "upsert", "delete", "corrupt"
@@ -64,23 +64,29 @@ def compact(scan: DataFrame) -> DataFrame:
     return last.filter(F.col("op") == UPSERT).select("key", "value", "partition", "offset", "timestamp")
 
 
-def encode_change_feed(feed: DataFrame, topic: str, partitions: int = 8) -> DataFrame:
+def encode_change_feed(feed: DataFrame, topic: str, partitions: int = 8, after: int = -1) -> DataFrame:
     """A change feed (``correlate.changelog`` rows) as store-changelog records for a later restore.
 
     key = booking id; value = the write time (the triggering record's time) as
     8 big-endian bytes followed by the request as JSON for an upsert, null for
-    a delete. Each booking id keeps to one partition, and its changes take
-    offsets in store order (``seq``), so the last record of an id is its last change.
+    a delete. Each booking id keeps to one partition. A partition's changes are
+    numbered in store order from ``after`` + 1, so the last record of an id is
+    its last change, and a run that is given the last offset before it continues
+    the changelog. ``feed`` is read twice.
     """
     up = F.col("op") == UPSERT
     prefix = F.unhex(F.lpad(F.hex(F.col("rec_ts")), 16, "0"))
     body = codec.to_json_value([(f, F.col(f)) for f in decode.REQUEST_FIELDS])
-    return feed.select(
+    dealt = (feed.withColumn("side", F.when(up, 0).otherwise(1))
+             .withColumn("partition", F.pmod(F.hash("booking_id"), F.lit(partitions)).cast("int"))
+             .withColumn("bucket", sequence.time_bucket(F.col("rec_ts"))))
+    placed = sequence.position_in_key(dealt, "partition", "bucket", ["rec_ts", "side", "rec_partition", "rec_offset"],
+                                      "place")
+    return placed.select(
         codec.utf8_bytes(F.col("booking_id")).alias("key"),
         F.when(up, F.concat(prefix, body)).alias("value"),
-        F.lit(topic).alias("topic"),
-        F.pmod(F.hash("booking_id"), F.lit(partitions)).cast("int").alias("partition"),
-        F.col("seq").alias("offset"),
+        F.lit(topic).alias("topic"), "partition",
+        (F.col("place") + F.lit(after)).alias("offset"),
         F.timestamp_millis(F.col("rec_ts")).alias("timestamp"),
         F.lit(0).alias("timestampType"),
         F.array().cast(ENVELOPE["headers"].dataType).alias("headers"))

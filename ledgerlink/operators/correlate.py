@@ -63,9 +63,14 @@ def response_rows(responses: DataFrame, topic: str | None = None) -> DataFrame:
 
 
 def restored_rows(pending: DataFrame, topic: str) -> DataFrame:
-    """Restored store entries (rows of ``changelog.restore_pending``) as requests before every log record."""
+    """Restored store entries (rows of ``changelog.restore_pending``) as requests before every log record.
+
+    A column ``restored`` says which of them an earlier run had restored itself,
+    as opposed to those that it took from its logs; without it all count as restored.
+    """
+    origin = F.col("restored") if "restored" in pending.columns else F.lit(True)
     return pending.select(
-        "booking_id", F.lit(REQUEST).alias("side"), F.lit(True).alias("restored"), F.lit(topic).alias("topic"),
+        "booking_id", F.lit(REQUEST).alias("side"), origin.alias("restored"), F.lit(topic).alias("topic"),
         F.col("booking_id").alias("rec_key"), "rec_partition", "rec_offset", "rec_ts",
         F.lit(BEFORE_ALL).cast("bigint").alias("ord_ts"), "eventTime", "paymentUID", "correlationId", "payload",
         _null("string").alias("bookingRequestId"), _null("string").alias("status"))
@@ -116,6 +121,11 @@ def pairs(w: DataFrame) -> DataFrame:
         F.col("prev.restored").alias("restored"), "topic")
 
 
+def arrived(w: DataFrame) -> DataFrame:
+    """The walk without the entries that the store held before."""
+    return w.filter(F.col("ord_ts") > BEFORE_ALL)
+
+
 def unmatched_responses(w: DataFrame) -> DataFrame:
     """Responses that found nothing pending, null-keyed ones included."""
     return w.filter(_is_orphan())
@@ -145,7 +155,7 @@ def overwritten(w: DataFrame) -> DataFrame:
 
 def changelog(w: DataFrame) -> DataFrame:
     """The store's change feed: an upsert per request, a delete per match, numbered per booking id."""
-    changes = w.filter((F.col("side") == REQUEST) | _is_pair())
+    changes = arrived(w).filter((F.col("side") == REQUEST) | _is_pair())
     up = F.col("side") == REQUEST
     numbered = sequence.position_in_key(changes, "booking_id", "bucket", ORDER, "seq")
     return numbered.select(

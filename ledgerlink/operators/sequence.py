@@ -76,3 +76,14 @@ def position_in_key(df: DataFrame, key: str, bucket: str, order: list[str], name
     return (x.join(s, [key, bucket], "left")
             .withColumn(name, (F.col("_lpos") + F.coalesce(F.col("_before"), F.lit(0))).cast("bigint"))
             .drop("_lpos", "_before"))
+
+
+def last_before(df: DataFrame, key: str, bucket: str, order: list[str], node: str) -> DataFrame:
+    """Replace ``node`` by that of the nearest earlier row of the key that has one, null if none has."""
+    before = Window.partitionBy(key, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    last = F.max(F.when(F.col(node).isNotNull(), F.struct(F.struct(*order).alias("o"), F.col(node).alias("n"))))
+    earlier = Window.partitionBy(key).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    s = (df.groupBy(key, bucket).agg(last.alias("_last"))
+         .select(key, bucket, F.last("_last.n", ignorenulls=True).over(earlier).alias("_earlier")))
+    x = df.withColumn("_near", F.last(node, ignorenulls=True).over(before)).join(s, [key, bucket], "left")
+    return x.withColumn(node, F.coalesce("_near", "_earlier")).drop("_near", "_earlier")

@@ -16,7 +16,7 @@ from ledgerlink.operators import audit, changelog, correlate, decode, encode, po
 from ledgerlink.plans import inputs
 from ledgerlink.schemas import (BOOKING_REQUEST_TOPIC, CHANGELOG_TOPIC, CONFIRMATION_TOPIC, REPARTITION_TOPIC,
                                 REQUEST_LOG, RESPONSE_LOG, STORE_CHANGELOG)
-from ledgerlink.sources import topics
+from ledgerlink.sources import topics, versions
 
 PAIR_COLUMNS = ["booking_id", "req_partition", "req_offset", "req_ts", "resp_partition", "resp_offset", "resp_ts",
                 "paymentUID", "correlationId", "status"]
@@ -251,14 +251,6 @@ def pending_table(w: DataFrame) -> DataFrame:
         "rec_partition", "rec_offset", "rec_ts", "eventTime", "paymentUID", "correlationId", "payload")
 
 
-def write_pending_table(pending: DataFrame, table_root: str) -> DataFrame:
-    """Write a new version of the pending table under ``table_root``; earlier versions stay as they are."""
-    version = session.run_folder(pending.sparkSession, "v").rsplit("/", 1)[1]
-    path = f"{table_root.rstrip('/')}/{version}"
-    pending.write.mode("append").parquet(path)
-    return pending.sparkSession.read.parquet(path)
-
-
 def resume_from_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Restore pending requests from the changelog, correlate both logs, publish confirmations and the pending table."""
     root = session.run_folder(spark, "resume")
@@ -266,14 +258,18 @@ def resume_from_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     conf = resumed_confirmations(w)
     topics.write_topic(encode.encode_posting_confirmations(conf).select("key", "value"),
                        f"{root}/{CONFIRMATION_TOPIC}", CONFIRMATION_TOPIC)
-    write_pending_table(pending_table(w), f"{root}/pending")
+    versions.write_next(pending_table(w), f"{root}/pending")
     return conf
 
 
-def merge_pending_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The pending table after the restored store and both logs, written as a new table version."""
-    root = session.run_folder(spark, "pending-table")
-    return write_pending_table(pending_table(resumed_walk(spark, tables_dir)), root)
+def merge_pending_table(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
+    """The pending table after the restored store and both logs, written as its next version.
+
+    ``versions.read_current`` reads the table under ``table_root``. The same
+    logs give the same rows, however often they are merged.
+    """
+    root = table_root or session.run_folder(spark, "pending-table")
+    return versions.write_next(pending_table(resumed_walk(spark, tables_dir)), root)
 
 
 # The whole flow ---------------------------------------------------------------------------------
@@ -423,3 +419,19 @@ def largest_correlation_slices(spark: SparkSession, tables_dir: str, bucket_ms:
     """The twenty largest (booking id, time slice) groups of the correlation walk."""
     width = bucket_ms or sequence.DEFAULT_BUCKET_MS
     return reports.largest_slices(inputs.walk(spark, tables_dir, bucket_ms=width), width)
+
+
+def payment_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of each payment over all its retries and spellings."""
+    return reports.payment_outcomes(inputs.walk(spark, tables_dir))
+
+
+def pending_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size and peak of the pending-request store, hour by hour."""
+    return reports.pending_by_hour(inputs.walk(spark, tables_dir))
+
+
+def unreadable_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests whose response did arrive but could not be decoded, and what became of them."""
+    return reports.unreadable_answers(inputs.walk(spark, tables_dir), inputs.classified_responses(spark, tables_dir),
+                                      sequence.DEFAULT_BUCKET_MS)

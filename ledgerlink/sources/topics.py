@@ -16,6 +16,9 @@ from ledgerlink.schemas import ENVELOPE
 
 COORDINATES = ["topic", "partition", "offset"]
 
+#: Bytes of log files that a micro-batch takes from a stream of files at most (but always one file).
+BATCH_BYTES = 512 << 20
+
 
 def table_path(tables_dir: str, table: str) -> str:
     """Path of one exported table ``<table>.parquet`` inside a folder of tables."""
@@ -33,9 +36,9 @@ def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     ``path`` is a folder of log files, or one ``.parquet`` file, which is then
     read from its folder through a file-name filter (stream sources watch folders).
     """
-    reader = spark.readStream.schema(ENVELOPE)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    limit = ("maxFilesPerTrigger", str(max_files_per_trigger)) if max_files_per_trigger \
+        else ("maxBytesPerTrigger", str(BATCH_BYTES))
+    reader = spark.readStream.schema(ENVELOPE).option(*limit)
     if path.endswith(".parquet") and not _is_dir(spark, path):
         folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
@@ -72,17 +75,23 @@ def distinct_records(env: DataFrame) -> DataFrame:
     return env.distinct()
 
 
-def with_sink_coordinates(records: DataFrame, topic: str, partitions: int) -> DataFrame:
+def last_offset(written: DataFrame | None) -> int:
+    """The greatest offset of a written topic, -1 if it holds nothing."""
+    found = None if written is None else written.agg(F.max("offset")).first()[0]
+    return -1 if found is None else found
+
+
+def with_sink_coordinates(records: DataFrame, topic: str, partitions: int = 8, after: int = -1) -> DataFrame:
     """Give outgoing key/value records a topic, a key-hashed partition, an offset and a write time.
 
     The partition follows the key as a Kafka producer's would (null keys spread by
-    the record itself); offsets are unique within the folder, not dense.
+    the record itself); offsets are unique and greater than ``after``, not dense.
     """
     part: Column = F.when(F.col("key").isNotNull(), F.pmod(F.hash("key"), F.lit(partitions))) \
         .otherwise(F.pmod(F.hash("value"), F.lit(partitions)))
     cols = [F.col("key"), F.col("value"), F.lit(topic).alias("topic"),
             part.cast("int").alias("partition"),
-            F.monotonically_increasing_id().alias("offset"),
+            (F.monotonically_increasing_id() + F.lit(after + 1)).alias("offset"),
             F.current_timestamp().alias("timestamp"),
             F.lit(0).alias("timestampType")]
     if "headers" in records.columns:
@@ -96,9 +105,12 @@ def write_topic(records: DataFrame, folder: str, topic: str, partitions: int = 8
     """Append key/value records to a topic folder; returns the folder.
 
     Appending never replaces earlier files; a Spark write commits its files
-    only when the whole job succeeds, so readers see whole runs.
+    only when the whole job succeeds, so readers see whole runs. Offsets go on
+    from the last one in the folder.
     """
-    (with_sink_coordinates(records, topic, partitions)
+    spark = records.sparkSession
+    after = last_offset(read_topic(spark, folder)) if _is_dir(spark, folder) else -1
+    (with_sink_coordinates(records, topic, partitions, after)
      .write.mode("append").parquet(folder))
     return folder
 
