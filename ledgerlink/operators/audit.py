@@ -25,14 +25,17 @@ GROUP BY partition
 STAGES = ["peek-request-source", "peek-request-sink", "peek-response-source", "peek-response-sink"]
 
 
-def stage_counts(counts: dict[str, DataFrame]) -> DataFrame:
-    """One row per stage with the number of rows of its frame; a stage with no rows reports 0."""
-    parts = [df.groupBy().agg(F.count(F.lit(1)).alias("records")).select(F.lit(stage).alias("stage"), "records")
-             for stage, df in counts.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def stage_counts(records: DataFrame, request: str = "request", confirmed: str = "confirmed") -> DataFrame:
+    """How many records passed each observation point of the flow, from one row per record and its ``kind``.
+
+    Every request leaves one booking request; every other record is a response,
+    and those of the kind ``confirmed`` leave one confirmation each.
+    """
+    kind = F.col("kind")
+    passed = (kind == request, kind == request, kind != request, kind == confirmed)
+    taps = F.array(*[F.struct(F.lit(stage).alias("stage"), F.count_if(at).alias("records"))
+                     for stage, at in zip(STAGES, passed)])
+    return records.groupBy().agg(taps.alias("taps")).select(F.inline("taps"))
 
 
 def consumed(distinct_env: DataFrame) -> DataFrame:

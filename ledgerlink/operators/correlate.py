@@ -165,6 +165,12 @@ def changelog(w: DataFrame) -> DataFrame:
         F.when(up, F.col("correlationId")).alias("correlationId"), F.when(up, F.col("payload")).alias("payload"))
 
 
+def resolved(w: DataFrame) -> DataFrame:
+    """Each record of the walk as ``kind``: request, confirmed (a matched response) or orphan."""
+    return w.select(F.when(F.col("side") == REQUEST, F.lit("request")).when(_is_pair(), F.lit("confirmed"))
+                    .otherwise(F.lit("orphan")).alias("kind"))
+
+
 def by_key(w: DataFrame) -> DataFrame:
     """Per booking id: requests, responses, confirmed, orphans, overwritten and whether one is pending.
 

@@ -187,7 +187,7 @@ def correlation_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def strict_correlate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs, but the job fails on the first response with nothing pending, naming it."""
-    w = inputs.walk(spark, tables_dir)
+    w = inputs.materialize(inputs.walk(spark, tables_dir))
     return strict(correlate.pairs(w).select(*PAIR_COLUMNS), correlate.orphans(w))
 
 
@@ -205,10 +205,11 @@ def strict(pairs: DataFrame, orphans: DataFrame) -> DataFrame:
 def stale_pending_requests(spark: SparkSession, tables_dir: str, as_of: int | None = None,
                            max_age_ms: int = 3_600_000) -> DataFrame:
     """Pending requests older than ``max_age_ms`` at ``as_of`` (default: the latest valid record time)."""
-    w = inputs.walk(spark, tables_dir)
     # By default, the latest record time over both logs' valid records (null-keyed responses included).
-    now = F.lit(as_of) if as_of is not None else w.groupBy().agg(F.max("rec_ts")).scalar()
-    p = correlate.pending(w)
+    now = F.lit(as_of) if as_of is not None else (
+        inputs.requests(spark, tables_dir, distinct=False).select("rec_ts")
+        .union(inputs.responses(spark, tables_dir, distinct=False).select("rec_ts")).groupBy().agg(F.max("rec_ts")).scalar())
+    p = correlate.pending(inputs.walk(spark, tables_dir))
     return (p.select("booking_id", "rec_partition", "rec_offset", "rec_ts", "paymentUID", "correlationId",
                      (now - F.col("rec_ts")).cast("bigint").alias("age_ms"))
             .filter(F.col("age_ms") > F.lit(max_age_ms)))
@@ -345,14 +346,7 @@ def round_trip_through_stub(spark: SparkSession, tables_dir: str, clock: Column
 
 def tap_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records counted at the four observation points of the flow."""
-    w = inputs.walk(spark, tables_dir)
-    reqs = decode_posting_requests(spark, tables_dir)
-    return audit.stage_counts({
-        audit.STAGES[0]: reqs,
-        audit.STAGES[1]: w.filter(F.col("side") == correlate.REQUEST),
-        audit.STAGES[2]: decode_booking_responses(spark, tables_dir),
-        audit.STAGES[3]: correlate.pairs(w),
-    })
+    return audit.stage_counts(correlate.resolved(inputs.walk(spark, tables_dir)))
 
 
 def audit_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -407,12 +401,12 @@ def confirmation_status_by_day(spark: SparkSession, tables_dir: str) -> DataFram
 
 def busiest_booking_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten booking ids with the most valid records."""
-    return reports.busiest(inputs.walk(spark, tables_dir))
+    return reports.busiest(inputs.keyed_records(spark, tables_dir))
 
 
 def orphan_reasons_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily orphan responses split by reason: null key, repeated, early or unknown booking id."""
-    return reports.orphan_reasons_by_day(inputs.walk(spark, tables_dir))
+    return reports.orphan_reasons_by_day(inputs.materialize(inputs.walk(spark, tables_dir)))
 
 
 def largest_correlation_slices(spark: SparkSession, tables_dir: str, bucket_ms: int | None = None) -> DataFrame:

@@ -53,6 +53,13 @@ def walk(spark, tables_dir, restored: DataFrame | None = None,
                           store_topic=CHANGELOG_TOPIC)
 
 
+def keyed_records(spark, tables_dir) -> DataFrame:
+    """Coordinates and booking id of every valid record, without order or neighbours."""
+    at = ["booking_id", "side", "rec_partition", "rec_offset"]
+    return (correlate.request_rows(requests(spark, tables_dir, distinct=False)).select(*at)
+            .union(correlate.response_rows(responses(spark, tables_dir, distinct=False)).select(*at)).distinct())
+
+
 def store_changelog(spark, tables_dir, distinct=True) -> DataFrame:
     """Decoded store changelog rows."""
     return changelog.decode_changelog(log(spark, tables_dir, STORE_CHANGELOG, distinct))
