@@ -15,7 +15,7 @@ from ledgerlink.functions import codec
 from ledgerlink.operators import audit, changelog, correlate, decode, encode, postings, reports, sequence
 from ledgerlink.plans import inputs
 from ledgerlink.schemas import (BOOKING_REQUEST_TOPIC, CHANGELOG_TOPIC, CONFIRMATION_TOPIC, REPARTITION_TOPIC,
-                                REQUEST_LOG, RESPONSE_LOG, STORE_CHANGELOG)
+                                REQUEST_LOG, RESPONSE_LOG, RESPONSE_TOPIC, STORE_CHANGELOG)
 from ledgerlink.sources import topics, versions
 
 PAIR_COLUMNS = ["booking_id", "req_partition", "req_offset", "req_ts", "resp_partition", "resp_offset", "resp_ts",
@@ -324,10 +324,8 @@ def post_payments_batch(spark: SparkSession, tables_dir: str, output_root: str |
 def respond_to_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SUCCESS responses to every booking request, written to a booking.posting.response folder."""
     resp = postings.respond_to_bookings(project_booking_request(spark, tables_dir))
-    folder = f"{session.run_folder(spark, 'stub')}/booking.posting.response"
-    topics.write_topic(resp.select(codec.utf8_bytes(F.col("rec_key")).alias("key"), codec.to_json_value(
-        [("bookingRequestId", F.col("bookingRequestId")), ("status", F.col("status")),
-         ("payload", F.col("payload"))]).alias("value")), folder, "booking.posting.response")
+    topics.write_topic(encode.encode_booking_responses(resp).select("key", "value"),
+                       f"{session.run_folder(spark, 'stub')}/{RESPONSE_TOPIC}", RESPONSE_TOPIC)
     return resp
 
 
@@ -337,7 +335,7 @@ def round_trip_through_stub(spark: SparkSession, tables_dir: str, clock: Column
     stub = postings.respond_to_bookings(postings.project_booking_request(reqs, extra=["rec_ts"]), extra=["rec_ts"])
     # Each stand-in response carries its request's coordinates and time, and sorts right after it.
     order = ["ord_ts", "rec_partition", "rec_offset", "side"]
-    w = correlate.walk(reqs, stub, order=order, response_topic="booking.posting.response")
+    w = correlate.walk(reqs, stub, order=order, response_topic=RESPONSE_TOPIC)
     return postings.project_posting_confirmation(correlate.pairs(w), clock).select(
         "rec_partition", "rec_offset", "rec_key", "correlationId", "payload", "status", "eventTime")
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from ledgerlink.schemas import ENVELOPE
 
@@ -36,15 +38,29 @@ def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     ``path`` is a folder of log files, or one ``.parquet`` file, which is then
     read from its folder through a file-name filter (stream sources watch folders).
     """
-    limit = ("maxFilesPerTrigger", str(max_files_per_trigger)) if max_files_per_trigger \
-        else ("maxBytesPerTrigger", str(BATCH_BYTES))
-    reader = spark.readStream.schema(ENVELOPE).option(*limit)
+    reader = _bounded_stream(spark, ENVELOPE, max_files_per_trigger)
     if path.endswith(".parquet") and not _is_dir(spark, path):
         folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
+def read_stream(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Read what a streaming job commits to a folder as a stream."""
+    return _bounded_stream(spark, schema).parquet(folder)
+
+
+def _bounded_stream(spark: SparkSession, schema: StructType, max_files: int | None = None) -> DataStreamReader:
+    limit = ("maxFilesPerTrigger", str(max_files)) if max_files else ("maxBytesPerTrigger", str(BATCH_BYTES))
+    return spark.readStream.schema(schema).option(*limit)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder, unless it is there."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(p)
+
+
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
