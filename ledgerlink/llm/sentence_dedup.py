@@ -21,23 +21,27 @@ def split_sentences(text: str) -> list[str]:
 
 
 def spans(text: str, sentences: int = SENTENCES, words: int = WORDS):
-    """For each sentence, the shortest span from it that has enough sentences and enough words.
+    """For each sentence, the shortest spans from it and up to it that have enough sentences and enough words.
 
-    Where a span starts fixes where it ends, so equal passages have equal spans;
-    the least number of words keeps chance repeats of very short sentences apart.
+    The passage alone fixes both, so equal passages have equal spans, and together
+    they cover every sentence of a passage. The least number of words keeps chance
+    repeats of very short sentences apart. A text too short for a span is one span.
     """
-    parts = [" ".join(x.split()) for x in split_sentences(text)]
-    sizes = [x.count(" ") + 1 if x else 0 for x in parts]
-    prints = [repeats.fingerprint(x) for x in parts]
-    end = held = 0
-    for begin, size in enumerate(sizes):
-        while end < len(parts) and (end - begin < sentences or held < words):
-            held += sizes[end]
-            end += 1
-        if end - begin < sentences or held < words:
-            return
-        yield b"".join(prints[begin:end]), begin, end
-        held -= size
+    parts = split_sentences(text)
+    units = [(i, held) for i, x in enumerate(parts) if (held := x.split())]
+    prints = [repeats.fingerprint(" ".join(x)) for _, x in units]
+    begin = words_held = 0
+    for end, (_, x) in enumerate(units, 1):
+        words_held += len(x)
+        first = begin
+        while end - begin >= sentences and words_held >= words:
+            yield b"".join(prints[begin:end]), units[begin][0], units[end - 1][0] + 1
+            words_held -= len(units[begin][1])
+            begin += 1
+        if begin == first > 0:  # no span from a sentence ends here, so the one up to here is still missing
+            yield b"".join(prints[begin - 1:end]), units[begin - 1][0], units[end - 1][0] + 1
+    if units and not begin:
+        yield b"".join(prints), 0, len(parts)
 
 
 def dedup_sentences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -46,8 +50,9 @@ def dedup_sentences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Occurrences are ordered by document id, then position; the first keeps its
     sentences. White space does not count in comparisons. A text too short for a
-    span stays as it is, as do null and empty texts and rows without an id; rows
-    that share an id count as one document. Adds ``n_units`` (sentences) and ``n_removed``.
+    span goes if an earlier one equals it as a whole. Null and blank texts and rows
+    without an id stay as they are; rows that share an id count as one document.
+    Adds ``n_units`` (sentences) and ``n_removed``.
     """
     texts = frames.texts_only(docs, id_col, text_col)
     found = repeats.covered(texts, lambda text: spans(text, sentences, words))

@@ -99,7 +99,20 @@ def brute_repeats(texts, units, runs):
     return out
 
 
+def every_run(units, least, words):
+    """All runs of enough non-blank units and words, or else the whole text, as brute_repeats takes them."""
+    def runs(text):
+        own = [(k, " ".join(u.split())) for k, u in enumerate(units(text)) if u.strip()]
+        found = [(tuple(u for _, u in own[a:b]), own[a][0], own[b - 1][0] + 1)
+                 for a in range(len(own)) for b in range(a + least, len(own) + 1)
+                 if sum(len(u.split()) for _, u in own[a:b]) >= words]
+        return found or [(tuple(u for _, u in own), 0, len(units(text)))] * bool(own)
+
+    return runs
+
+
 @pytest.mark.parametrize("dedup, units, runs, mark", [
+    (sentence_dedup.dedup_sentences, sentence_dedup.split_sentences, every_run(sentence_dedup.split_sentences, 2, 12), ". "),
     (line_dedup.dedup_lines, line_dedup.split_lines, line_dedup.windows, "\n"),
     (lambda d: sentence_dedup.dedup_sentences(d, words=4), sentence_dedup.split_sentences,
      lambda t: sentence_dedup.spans(t, words=4), ". ")])
@@ -116,6 +129,13 @@ def test_repeated_passages_equal_brute_force(spark, dedup, units, runs, mark):
     assert all("".join(units(t)) == t for t in texts if t)
 
 
+def test_copies_go_up_to_their_last_sentence(spark):
+    long = "One two three four five six. Seven eight nine ten eleven twelve. The end."
+    for dedup, text in [(sentence_dedup.dedup_sentences, long), (sentence_dedup.dedup_sentences, "Just one sentence.")]:
+        kept = {r.doc_id: r.text for r in dedup(documents(spark, [text, text, "Something else."])).collect()}
+        assert kept == {0: text, 1: "", 2: "Something else."}
+
+
 def test_rows_without_an_id_and_empty_tables_keep_their_texts(spark):
     same = "a b\nc d\ne f\n"
     docs = spark.createDataFrame([(None, same), (1, same), (1, same), (2, same)], "doc_id long, text string")
