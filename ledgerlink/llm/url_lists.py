@@ -13,9 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: The host within a URL's authority part. The rest may hold anything: captures are full of URLs that strict parsers refuse.
+_HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#\\]*@)?(\[[^\]/?#\\]*\]|[^/?#\\:\s]*)"
+
+
 def domains(url: Column) -> Column:
     """The host of a URL, in lower case, and every domain it belongs to; empty for text that is no URL."""
-    host = F.rtrim(F.lower(F.try_parse_url(url, F.lit("HOST"))), F.lit("."))
+    host = F.rtrim(F.lower(F.regexp_extract(url, _HOST, 1)), F.lit("."))
     parts = F.split(host, r"\.")
     every = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda k: F.array_join(F.slice(parts, k, F.size(parts)), "."))
     return F.when(host != "", every).otherwise(F.array().cast("array<string>"))

@@ -58,6 +58,20 @@ def test_captures_meet_the_lists_of_their_day(spark):
         assert (r.lists, r.allowed) == (sorted(want), not want), r
 
 
+def test_hosts_of_urls_that_strict_parsers_refuse(spark):
+    # Made-up URLs.
+    hosts = {"http://my_site.a.com/p": "my_site.a.com", "http://bücher.a.com/x": "bücher.a.com", "http://a.com/a|b": "a.com",
+             "http://a.com/a b": "a.com", "https://a.com/100%": "a.com", "HTTP://u:p@A.com.:80?q=//b.org": "a.com",
+             " http://a.com#x@b.org": "a.com", "http://a.com\\@b.org/": "a.com", "http://[::1]:80/": "[::1]",
+             "a.com/p": None, "mailto:x@a.com": None, "/p//a.com": None, "http:///p": None, None: None}
+    rows = spark.createDataFrame([(u,) for u in hosts], "url string").select("url", url_lists.domains(F.col("url")).alias("d"))
+    assert {r.url: r.d[0] if r.d else None for r in rows.collect()} == hosts
+    day = datetime.date(2024, 1, 1)
+    captures = spark.createDataFrame([(1, "http://x_y.a.com/a|b", day)], "page_id long, url string, fetched date")
+    entries = spark.createDataFrame([("P", "a.com", day, True)], "list string, domain string, day date, listed boolean")
+    assert not url_lists.judge_captures(captures, entries, "page_id", "url", "fetched").first().allowed
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     rng = random.Random(12)
