@@ -19,11 +19,17 @@ def split_lines(text: str) -> list[str]:
 
 
 def windows(text: str, size: int = WINDOW):
-    """Each run of ``size`` lines that hold more than white space; blank lines between them belong to the run."""
-    lines = [(i, stripped) for i, x in enumerate(split_lines(text)) if (stripped := x.strip())]
+    """Each run of ``size`` lines that hold more than white space; blank lines between them belong to the run.
+
+    A text with fewer such lines is one run.
+    """
+    every = split_lines(text)
+    lines = [(i, stripped) for i, x in enumerate(every) if (stripped := x.strip())]
     prints = [repeats.fingerprint(x) for _, x in lines]
     for k in range(len(lines) - size + 1):
         yield b"".join(prints[k:k + size]), lines[k][0], lines[k + size - 1][0] + 1
+    if 0 < len(lines) < size:
+        yield b"".join(prints), 0, len(every)
 
 
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = WINDOW) -> DataFrame:
@@ -31,9 +37,9 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     Occurrences are ordered by document id, then position; the first keeps its
     lines. Lines are compared without surrounding white space. A text of fewer
-    than ``size`` non-blank lines has no window and stays as it is, as do null
-    and empty texts and rows without an id; rows that share an id count as one
-    document. Adds ``n_units`` (lines) and ``n_removed``.
+    than ``size`` non-blank lines goes if an earlier one has the same lines. Null
+    and blank texts and rows without an id stay as they are; rows that share an id
+    count as one document. Adds ``n_units`` (lines) and ``n_removed``.
     """
     texts = frames.texts_only(docs, id_col, text_col)
     spans = repeats.covered(texts, lambda text: windows(text, size))
