@@ -10,13 +10,18 @@ the first ``LENGTH`` bytes; in a run of equals every position but those of the
 run's first document has a smaller neighbour, and so an earlier match.
 
 A segment that a slice of documents holds several times is sent for its first
-document only, so a passage in a third of all documents stays small everywhere.
+document only. Segments at the edges of a shared passage run on into each
+document's own text, so they stay apart, and a common passage has as many as it
+has documents. Hashes with that many positions are found in a sample first; their
+positions are dealt out by the whole string instead, and the first document of
+each string is an aggregation, so no group grows with the number of documents.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +33,12 @@ LENGTH, GRAM = 50, 12
 #: Bytes of text whose segments make one shard, and positions that are put in order at once.
 SHARD_BYTES, ORDER_ROWS = 8 << 20, 1 << 18
 
+#: A hash with more positions than this is not put in order by one task; one document in ``SAMPLE`` is counted for that.
+GROUP_POSITIONS, SAMPLE = 1 << 20, 32
+
 _SHARD = "shard int, doc array<long>, meta binary, text binary"
 _SPANS = "doc_id long, start int, stop int"
+_STRINGS = _SPANS + ", string binary"
 
 
 def gram_hashes(data: bytes) -> np.ndarray:
@@ -63,23 +72,74 @@ def segments(texts: list[bytes], length: int = LENGTH) -> tuple[np.ndarray, np.n
     return start[kept], count[kept], least[start[kept]]
 
 
-def _deal(shards: int, length: int):
-    """Turn a slice of documents into segments by shard; ones that the slice repeats are settled here."""
+def large_groups(texts: DataFrame, length: int) -> np.ndarray:
+    """Hashes whose distinct segments hold more than about ``GROUP_POSITIONS`` positions."""
+    def count(ids, texts):
+        joined = b"".join(texts)
+        found = {joined[a:a + n + length - 1]: (n, h) for a, n, h in zip(*(x.tolist() for x in segments(texts, length)))}
+        n, least = zip(*found.values())
+        return {"least": np.array(least, np.uint64).view(np.int64), "n": list(n)}
+
+    sample = texts.filter(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE)) == 0)
+    large = (frames.map_texts(sample, "least long, n long", count).groupBy("least").agg(F.sum("n").alias("n"))
+             .filter(F.col("n") * SAMPLE > GROUP_POSITIONS))
+    return np.array([r.least for r in large.collect()], np.int64).view(np.uint64)
+
+
+def _strings(large: np.ndarray, length: int):
+    """Hash the string at each position of the large groups; the ranges that a slice repeats are settled and have no hash."""
+    def work(ids, texts):
+        order = sorted(range(len(ids)), key=ids.__getitem__)
+        ids, texts = np.array([ids[k] for k in order], np.int64), [texts[k] for k in order]
+        start, count, least = segments(texts, length)
+        held = np.isin(least, large)
+        start, count = start[held], count[held]
+        at = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+        ends = np.cumsum([len(t) for t in texts])
+        which = np.searchsorted(ends, at, side="right")
+        doc, at_doc = ids[which], at - (ends - [len(t) for t in texts])[which]
+        joined, first = b"".join(texts), {}
+        strings = [xxhash.xxh3_128_digest(joined[a:a + length]) for a in at.tolist()]
+        sent = np.array([first.setdefault(x, d) == d for x, d in zip(strings, doc.tolist())], bool)
+        new, old = np.flatnonzero(sent), np.flatnonzero(~sent)
+        cut = np.flatnonzero((np.diff(at[old]) != 1) | (np.diff(which[old]) != 0))
+        begin, end = (old[np.append(0, cut + 1)], old[np.append(cut, -1)]) if len(old) else (old, old)
+        return {"doc_id": np.append(doc[new], doc[begin]), "start": np.append(at_doc[new], at_doc[begin]),
+                "stop": np.append(at_doc[new], at_doc[end]) + length,
+                "string": [strings[k] for k in new] + [None] * len(begin)}
+
+    return work
+
+
+def _match_strings(texts: DataFrame, large: np.ndarray, length: int) -> DataFrame:
+    """What earlier documents hold of the positions in large groups."""
+    every = frames.materialize(frames.map_texts(texts, _STRINGS, _strings(large, length)))
+    first = (every.filter("string is not null").groupBy("string")
+             .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
+             .filter("first_doc < last_doc").drop("last_doc"))
+    later = every.join(frames.materialize(first), "string").filter("doc_id > first_doc")
+    return later.select("doc_id", "start", "stop").union(every.filter("string is null").select("doc_id", "start", "stop"))
+
+
+def _deal(shards: int, length: int, large: np.ndarray):
+    """Turn a slice of documents into segments by shard, without large groups; ones that the slice repeats are settled here."""
     def work(ids, texts):
         order = sorted(range(len(ids)), key=ids.__getitem__)
         ids, texts = [ids[k] for k in order], [texts[k] for k in order]
         start, count, least = segments(texts, length)
+        if len(large):
+            start, count, least = (x[~np.isin(least, large)] for x in (start, count, least))
         ends = np.cumsum([len(t) for t in texts])
         which = np.searchsorted(ends, start, side="right")
         begin = start - (ends - [len(t) for t in texts])[which]
-        by = np.argsort(least % np.uint64(shards), kind="stable")
-        shard = (least % np.uint64(shards)).astype(np.int64)[by]
-        doc, at, n = np.array(ids)[which][by], begin[by], count[by]
-        joined, first, parts, sent = b"".join(texts), {}, [], np.ones(len(by), bool)
-        for k, (a, b, d) in enumerate(zip(start[by].tolist(), (start + count)[by].tolist(), doc.tolist())):
-            part = joined[a:b + length - 1]
-            parts.append(part)
-            sent[k] = first.setdefault(part, d) == d
+        doc, joined, first = np.array(ids, np.int64)[which], b"".join(texts), {}
+        parts = [joined[a:b + length - 1] for a, b in zip(start.tolist(), (start + count).tolist())]
+        sent = np.array([first.setdefault(p, d) == d for p, d in zip(parts, doc.tolist())], bool)
+        # What is settled needs no other slice, so it stays together instead of meeting by passage.
+        own_shard = xxhash.xxh64_intdigest(str(ids[0])) % shards
+        shard = np.where(sent, (least % np.uint64(shards)).astype(np.int64), own_shard)
+        by = np.argsort(shard, kind="stable")
+        shard, doc, at, n, sent = shard[by], doc[by], begin[by], count[by], sent[by]
         out: dict[str, list] = {"shard": [], "doc": [], "meta": [], "text": []}
         cuts = np.flatnonzero(np.diff(shard)) + 1
         pack = zstandard.ZstdCompressor(level=6)
@@ -91,7 +151,7 @@ def _deal(shards: int, length: int):
             # By columns, so that equal bytes lie together.
             out["meta"].append(pack.compress(np.stack([np.searchsorted(own, doc[a:b]), at[a:b], n[a:b], new])
                                              .astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()))
-            out["text"].append(pack.compress(b"".join(p for p, s in zip(parts[a:b], new) if s)))
+            out["text"].append(pack.compress(b"".join(parts[k] for k in by[a:b][new])))
         return out
 
     return work
@@ -158,9 +218,11 @@ def _match(length: int):
 def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """(doc_id, start, stop): byte ranges made of ``length``-byte strings that also start in a smaller doc_id; they may overlap."""
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    dealt = frames.map_texts(texts.filter(F.octet_length("text") >= length), _SHARD,
-                             _deal(int(total // SHARD_BYTES) + 1, length))
-    return dealt.groupBy("shard").applyInArrow(_match(length), _SPANS)
+    texts = texts.filter(F.octet_length("text") >= length)
+    large = large_groups(texts, length) if total > GROUP_POSITIONS else np.empty(0, np.uint64)
+    dealt = frames.map_texts(texts, _SHARD, _deal(int(total // SHARD_BYTES) + 1, length, large))
+    spans = dealt.groupBy("shard").applyInArrow(_match(length), _SPANS)
+    return spans.union(_match_strings(texts, large, length)) if len(large) else spans
 
 
 def dedup_substrings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:
