@@ -1,13 +1,13 @@
-"""Remove byte strings that an earlier document already held, by longest-previous-factor arrays.
-
-A position has an earlier match if, in suffix order, the previous or next
-position of an earlier document shares at least ``LENGTH`` bytes with it. One
-suffix array over a whole corpus fits no machine, so suffixes are dealt out such
-that those with equal beginnings meet: by the least hash among the 12-byte strings
-in their first ``LENGTH`` bytes. Neighbouring suffixes mostly share that hash and
-travel as one segment of text. Each shard puts its suffixes in order, as far as
-the first ``LENGTH`` bytes; in a run of equals every position but those of the
-run's first document has a smaller neighbour, and so an earlier match.
+"""Remove byte strings that an earlier document already held, by suffix order.
+
+A position has an earlier match if a document with a smaller id holds the same
+``LENGTH`` bytes. One suffix array over a whole corpus fits no machine, so suffixes
+are dealt out such that those with equal beginnings meet: by the least hash among
+the 12-byte strings in their first ``LENGTH`` bytes. Neighbouring suffixes mostly
+share that hash and travel as one segment of text. Each shard puts its suffixes in
+order, as far as the first ``LENGTH`` bytes; in a run of equals every position but
+those of the run's first document has an earlier match. How much longer a match is
+doesn't matter, so no longest-previous-factor arrays are computed.
 
 A segment that a slice of documents holds several times is sent for its first
 document only. Segments at the edges of a shared passage run on into each
