@@ -22,6 +22,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, as a Parquet table: smaller, and read only in the columns that are used.
+
+    A new plan also knows nothing of the old one's filters, which Spark 4.1 can't carry through a union of
+    checkpointed frames.
+    """
+    path = session.run_folder(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def texts_only(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(doc_id, text) of a table, whatever else it holds; a null text becomes the empty text."""
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
