@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +39,16 @@ def texts_only(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
 
+def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Cut a batch of texts into ranges that end after about ``limit`` bytes."""
+    sizes, begin, held = pc.binary_length(texts).to_pylist(), 0, 0
+    for i, size in enumerate(sizes, 1):
+        held += size or 0
+        if held >= limit or i == len(sizes):
+            yield begin, i
+            begin, held = i, 0
+
+
 def map_texts(docs: DataFrame, schema: str,
               work: Callable[[list[int | None], list[bytes]], dict[str, pa.Array | list]]) -> DataFrame:
     """Apply ``work`` to slices of (doc_id, text as UTF-8 bytes) rows; it returns the columns of ``schema``.
@@ -48,13 +59,8 @@ def map_texts(docs: DataFrame, schema: str,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, texts = batch.column("doc_id").to_pylist(), batch.column("text").cast(pa.binary())
-            begin, held = 0, 0
-            for i in range(len(ids)):
-                held += len(texts[i].as_buffer())
-                if held >= SLICE_BYTES or i + 1 == len(ids):
-                    yield pa.RecordBatch.from_pydict(
-                        work(ids[begin:i + 1], texts.slice(begin, i + 1 - begin).to_pylist()), schema=target)
-                    begin, held = i + 1, 0
+            for a, b in slices(texts):
+                yield pa.RecordBatch.from_pydict(work(ids[a:b], texts[a:b].to_pylist()), schema=target)
 
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import _parse_datatype_string

@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,24 +66,29 @@ def covered(texts: DataFrame, runs: Runs) -> DataFrame:
 def cut_out(docs: DataFrame, spans: DataFrame, id_col: str, text_col: str,
             units: Callable[[str], list[str]]) -> DataFrame:
     """``docs`` with the covered units gone from the text, and ``n_units`` and ``n_removed`` beside it."""
-    @F.pandas_udf("text string, n_units int, n_removed int")
-    def keep(text: pd.Series, spans: pd.Series) -> pd.DataFrame:
-        rows = []
-        for value, gone in zip(text, spans):
-            parts = units(value) if value else []
-            if gone is None or not len(gone):
-                rows.append((value, len(parts), 0))
-                continue
-            edge = np.zeros(len(parts) + 1, dtype=np.int32)
-            np.add.at(edge, [s["start"] for s in gone], 1)
-            np.add.at(edge, [s["stop"] for s in gone], -1)
-            hit = np.cumsum(edge[:-1]) > 0
-            rows.append(("".join(p for p, h in zip(parts, hit) if not h), len(parts), int(hit.sum())))
-        return pd.DataFrame(rows, columns=["text", "n_units", "n_removed"])
+    kind = pa.struct([("text", pa.string()), ("n_units", pa.int32()), ("n_removed", pa.int32())])
+
+    def keep(text: str | None, gone: list[dict] | None) -> tuple[str | None, int, int]:
+        parts = units(text) if text else []
+        if not gone:
+            return text, len(parts), 0
+        edge = np.zeros(len(parts) + 1, dtype=np.int32)
+        np.add.at(edge, [s["start"] for s in gone], 1)
+        np.add.at(edge, [s["stop"] for s in gone], -1)
+        hit = np.cumsum(edge[:-1]) > 0
+        return "".join(p for p, h in zip(parts, hit) if not h), len(parts), int(hit.sum())
+
+    @F.arrow_udf("text string, n_units int, n_removed int")
+    def kept(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        done = []
+        for a, b in frames.slices(texts):
+            columns = zip(*map(keep, texts[a:b].to_pylist(), spans[a:b].to_pylist()))
+            done.append(pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, kind)], fields=list(kind)))
+        return pa.concat_arrays(done) if done else pa.array([], kind)
 
     row = F.struct(*[F.col(f"d.`{c}`").alias(c) for c in docs.columns])
     joined = docs.alias("d").join(spans.alias("s"), F.col(f"d.`{id_col}`").cast("long") == F.col("s.doc_id"), "left")
-    x = joined.select(row.alias("row"), keep(F.col(f"d.`{text_col}`"), F.col("s.spans")).alias("kept"))
+    x = joined.select(row.alias("row"), kept(F.col(f"d.`{text_col}`"), F.col("s.spans")).alias("kept"))
     return x.select(*[F.col("kept.text").alias(c) if c == text_col else F.col(f"row.`{c}`") for c in docs.columns
                       if c not in ("n_units", "n_removed")],
                     "kept.n_units", "kept.n_removed")
