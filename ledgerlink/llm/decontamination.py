@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlink.llm.fm_index import FMIndex
-from ledgerlink.llm.frames import SLICE_BYTES
+from ledgerlink.llm.frames import SLICE_BYTES, give_back
 
 PHRASE = 10
 
@@ -113,7 +113,9 @@ def _finder(spark, items: list[tuple[str | None, str]], size: int):
                 held, total = [], 0
         kind = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string())),
                           ("spans", pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())])))])
-        return pa.array(out + phrases.value.find(held), kind)
+        out += phrases.value.find(held)
+        give_back()
+        return pa.array(out, kind)
 
     return find
 
@@ -178,6 +180,7 @@ def without_spans(text: Column, spans: Column) -> Column:
                 kept.append(value[at:s["start"]])
                 at = s["stop"]
             out.append(value if value is None else b"".join([*kept, value[at:]]))
+        give_back()
         return pa.array(out, pa.binary()).cast(pa.string())
 
     return cut(text, spans)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -39,6 +40,14 @@ def texts_only(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
 
+def give_back() -> None:
+    """Return memory that was freed to the system. Python workers outlive their task, and keep it otherwise."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Cut a batch of texts into ranges that end after about ``limit`` bytes."""
     sizes, begin, held = pc.binary_length(texts).to_pylist(), 0, 0
@@ -61,6 +70,8 @@ def map_texts(docs: DataFrame, schema: str,
             ids, texts = batch.column("doc_id").to_pylist(), batch.column("text").cast(pa.binary())
             for a, b in slices(texts):
                 yield pa.RecordBatch.from_pydict(work(ids[a:b], texts[a:b].to_pylist()), schema=target)
+            del batch, texts
+            give_back()
 
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import _parse_datatype_string

@@ -84,6 +84,8 @@ def cut_out(docs: DataFrame, spans: DataFrame, id_col: str, text_col: str,
         for a, b in frames.slices(texts):
             columns = zip(*map(keep, texts[a:b].to_pylist(), spans[a:b].to_pylist()))
             done.append(pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, kind)], fields=list(kind)))
+            del columns
+            frames.give_back()
         return pa.concat_arrays(done) if done else pa.array([], kind)
 
     row = F.struct(*[F.col(f"d.`{c}`").alias(c) for c in docs.columns])

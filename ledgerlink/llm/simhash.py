@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlink.llm import components
-from ledgerlink.llm.frames import materialize
+from ledgerlink.llm.frames import give_back, materialize
 
 BLOCKS = 8
 PIVOTS = np.random.default_rng(64).integers(0, 2**64, 24, dtype=np.uint64)
@@ -56,6 +56,7 @@ def fingerprints(text: Column, shingle: int = 3) -> Column:
     @F.arrow_udf("long")
     def of(texts: pa.Array) -> pa.Array:
         values = [fingerprint(t.as_py() or b"", shingle) for t in texts.cast(pa.binary())]
+        give_back()
         return pa.array(np.array(values, np.uint64).view(np.int64))
 
     return of(text)
@@ -106,6 +107,7 @@ def find_links(prints: DataFrame, bits: int, blocks: int = BLOCKS) -> DataFrame:
                 for out, at in zip(found, links(prints[a:b].view(np.uint64), bits)):
                     out.append(ids[a:b][np.array(at, np.int64)])
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in found], ["a", "b"])
+            give_back()
 
     return groups.mapInArrow(compare, "a long, b long").distinct()
 

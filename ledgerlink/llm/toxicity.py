@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlink.llm.decontamination import words
+from ledgerlink.llm.frames import give_back
 
 SAMPLE_ROWS, FEATURES, FOLDS = 8_000, 512, 5
 
@@ -143,6 +144,7 @@ def predict(docs: DataFrame, chain: Chain, categories: Sequence[str], text_col:
     def of(texts: pa.Array) -> pa.Array:
         chain = sent.value
         found = chain.predict([chain.columns(features(t.as_py() or b"")) for t in texts.cast(pa.binary())])
+        give_back()
         return pa.StructArray.from_arrays([pa.array(np.ascontiguousarray(c)) for c in found.T], list(categories))
 
     text: Column = F.col(text_col)
