@@ -50,8 +50,12 @@ def last_per_key(df: DataFrame, key: str, carry: list[str]) -> DataFrame:
     return agg.select(key, pick.alias("_c")).select(key, "_c.*")
 
 
-def restore_pending(scan: DataFrame) -> DataFrame:
-    """Pending requests rebuilt from decoded changelog rows: last write wins, deletes and corrupt entries remove."""
+def restore_pending(scan: DataFrame, as_of: int | None = None) -> DataFrame:
+    """Pending requests rebuilt from decoded changelog rows: last write wins, deletes and corrupt entries remove.
+
+    With ``as_of`` (epoch ms) the store is restored as it was then: records with a later time are left out.
+    """
+    scan = scan if as_of is None else scan.filter(F.col("rec_ts") <= as_of)
     last = last_per_key(scan, "rec_key", ["op", *STATE_FIELDS, "rec_partition", "rec_offset", "rec_ts"])
     return (last.filter(F.col("op") == UPSERT)
             .select(F.col("rec_key").alias("booking_id"), *STATE_FIELDS, "rec_partition", "rec_offset", "rec_ts"))

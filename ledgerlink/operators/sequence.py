@@ -87,3 +87,13 @@ def last_before(df: DataFrame, key: str, bucket: str, order: list[str], node: st
          .select(key, bucket, F.last("_last.n", ignorenulls=True).over(earlier).alias("_earlier")))
     x = df.withColumn("_near", F.last(node, ignorenulls=True).over(before)).join(s, [key, bucket], "left")
     return x.withColumn(node, F.coalesce("_near", "_earlier")).drop("_near", "_earlier")
+
+
+def least_after(df: DataFrame, key: str, bucket: str, order: list[str], value: str, name: str) -> DataFrame:
+    """Add ``name``: the least ``value`` of the key's later rows, null if there are none."""
+    later = Window.partitionBy(key, bucket).orderBy(*order).rowsBetween(1, Window.unboundedFollowing)
+    beyond = Window.partitionBy(key).orderBy(bucket).rowsBetween(1, Window.unboundedFollowing)
+    s = (df.groupBy(key, bucket).agg(F.min(value).alias("_least"))
+         .select(key, bucket, F.min("_least").over(beyond).alias("_beyond")).filter(F.col("_beyond").isNotNull()))
+    x = df.withColumn("_near", F.min(value).over(later)).join(s, [key, bucket], "left")
+    return x.withColumn(name, F.least("_near", "_beyond")).drop("_near", "_beyond")

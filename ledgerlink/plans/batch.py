@@ -217,9 +217,9 @@ def stale_pending_requests(spark: SparkSession, tables_dir: str, as_of: int | No
 
 # Store changelog --------------------------------------------------------------------------------
 
-def restore_pending(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pending requests rebuilt from the store changelog."""
-    return inputs.restored(spark, tables_dir)
+def restore_pending(spark: SparkSession, tables_dir: str, as_of: int | None = None) -> DataFrame:
+    """Pending requests rebuilt from the store changelog, as they were at ``as_of`` (epoch ms; default: its end)."""
+    return inputs.restored(spark, tables_dir, as_of)
 
 
 def compact_store_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:

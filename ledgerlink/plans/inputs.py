@@ -65,9 +65,9 @@ def store_changelog(spark, tables_dir, distinct=True) -> DataFrame:
     return changelog.decode_changelog(log(spark, tables_dir, STORE_CHANGELOG, distinct))
 
 
-def restored(spark, tables_dir) -> DataFrame:
+def restored(spark, tables_dir, as_of: int | None = None) -> DataFrame:
     """Pending requests restored from the store changelog (copies need no collapsing: last wins)."""
-    return changelog.restore_pending(store_changelog(spark, tables_dir, distinct=False))
+    return changelog.restore_pending(store_changelog(spark, tables_dir, distinct=False), as_of)
 
 
 def materialize(df: DataFrame) -> DataFrame:
