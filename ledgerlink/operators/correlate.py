@@ -31,6 +31,8 @@ BEFORE_ALL = -(2 ** 63)
 WALK_COLUMNS = ["booking_id", "side", "restored", "topic", "rec_key", "rec_partition", "rec_offset",
                 "rec_ts", "ord_ts", "eventTime", "paymentUID", "correlationId", "payload",
                 "bookingRequestId", "status"]
+PENDING_COLUMNS = ["booking_id", "restored", "rec_partition", "rec_offset", "rec_ts", "eventTime", "paymentUID",
+                   "correlationId", "payload"]
 
 
 def _null(t: str):
@@ -96,9 +98,20 @@ def walk(requests: DataFrame, responses: DataFrame, restored: DataFrame | None =
     u = parts[0]
     for p in parts[1:]:
         u = u.unionByName(p)
-    u = u.withColumn("bucket", sequence.time_bucket(F.col("ord_ts"), bucket_ms))
+    return _linked(u, bucket_ms, order or ORDER, drop_copies)
+
+
+def _linked(rows: DataFrame, bucket_ms: int, order: list[str], drop_copies: bool) -> DataFrame:
+    rows = rows.withColumn("bucket", sequence.time_bucket(F.col("ord_ts"), bucket_ms))
     node = F.struct("side", "restored", "rec_partition", "rec_offset", "rec_ts", "paymentUID", "correlationId")
-    return sequence.link_neighbours(u, "booking_id", "bucket", order or ORDER, node, drop_copies=drop_copies)
+    return sequence.link_neighbours(rows, "booking_id", "bucket", order, node, drop_copies=drop_copies)
+
+
+def replay(w: DataFrame, from_ts: int, left_out: F.Column, store_topic: str = "store",
+           bucket_ms: int = sequence.DEFAULT_BUCKET_MS) -> DataFrame:
+    """The walk once more from ``from_ts`` on, starting with the store of that time, without the records ``left_out``."""
+    again = w.filter((F.col("ord_ts") >= from_ts) & ~left_out).select(*WALK_COLUMNS)
+    return _linked(again.unionByName(restored_rows(pending_at(w, from_ts), store_topic)), bucket_ms, ORDER, False)
 
 
 def _is_pair() -> F.Column:
@@ -141,9 +154,13 @@ def orphans(w: DataFrame) -> DataFrame:
 
 def pending(w: DataFrame) -> DataFrame:
     """Per booking id, the request still pending after its last record."""
-    return w.filter((F.col("side") == REQUEST) & F.col("next").isNull()).select(
-        "booking_id", "restored", "rec_partition", "rec_offset", "rec_ts", "eventTime", "paymentUID",
-        "correlationId", "payload")
+    return w.filter((F.col("side") == REQUEST) & F.col("next").isNull()).select(*PENDING_COLUMNS)
+
+
+def pending_at(w: DataFrame, ts: int) -> DataFrame:
+    """Per booking id, the request pending once all records before ``ts`` are applied."""
+    return w.filter((F.col("side") == REQUEST) & (F.col("ord_ts") < ts)
+                    & (F.col("next").isNull() | (F.col("next.rec_ts") >= ts))).select(*PENDING_COLUMNS)
 
 
 def overwritten(w: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ that publish write under a fresh folder in the shared checkpoint folder (see
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,9 @@ TYPED_REQUEST = ["rec_key", "rec_partition", "rec_offset", "rec_ts", *decode.REQ
 TYPED_RESPONSE = ["rec_key", "rec_partition", "rec_offset", "rec_ts", *decode.RESPONSE_FIELDS]
 DEAD_COLUMNS = ["partition", "offset", "timestamp", "key", "value", "reason"]
 
+#: From a second to a week.
+REQUEST_TIMEOUTS_MS = (1_000, 10_000, 60_000, 600_000, 3_600_000, 86_400_000, 604_800_000)
+
 
 # Sources and decoding ---------------------------------------------------------------------------
 
@@ -423,6 +428,13 @@ def pending_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.pending_by_hour(inputs.walk(spark, tables_dir))
 
 
+def choose_request_timeout(spark: SparkSession, tables_dir: str,
+                           timeouts_ms: Sequence[int] = REQUEST_TIMEOUTS_MS) -> DataFrame:
+    """What each timeout for pending requests would cost in lost confirmations and save in store size."""
+    ends = inputs.walk(spark, tables_dir).select("side", "rec_ts", F.struct("next.side", "next.rec_ts").alias("next"))
+    return reports.timeout_costs(inputs.materialize(ends), timeouts_ms)
+
+
 def unreadable_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests whose response did arrive but could not be decoded, and what became of them."""
     return reports.unreadable_answers(inputs.walk(spark, tables_dir), inputs.classified_responses(spark, tables_dir),

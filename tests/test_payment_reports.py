@@ -72,6 +72,28 @@ def test_pending_by_hour(spark, folder):
     assert sorted(map(tuple, got)) == sorted((k, *v) for k, v in hours.items())
 
 
+def test_choose_request_timeout(spark, folder):
+    records, want = _in_order(folder), []
+    waits = sorted(r.latency_ms for r in batch.response_latency(spark, folder).select("latency_ms").collect())
+    timeouts = [0, 1_000, waits[len(waits) // 2], waits[len(waits) // 2] - 1, 86_400_000, 10 ** 12]
+    for timeout in timeouts:
+        n, slot, peak = dict.fromkeys(("confirmed", "overwritten", "timed_out", "lost"), 0), {}, 0
+        for i, (ts, side, _, _, key, _) in enumerate(records):
+            asked = slot.pop(key, None) if key is not None else None
+            if asked is not None:
+                late = ts - asked > timeout
+                n["timed_out" if late else "confirmed" if side else "overwritten"] += 1
+                n["lost"] += late and side
+            if side == 0:
+                slot[key] = ts
+            if i + 1 == len(records) or records[i + 1][0] != ts:
+                peak = max(peak, sum(ts - t <= timeout for t in slot.values()))
+        left = sum(records[-1][0] - t <= timeout for t in slot.values())
+        want.append((timeout, n["confirmed"], n["overwritten"], n["timed_out"] + len(slot) - left, left, n["lost"], peak))
+    got = batch.choose_request_timeout(spark, folder, timeouts + timeouts[:1])
+    assert sorted(map(tuple, got.collect())) == sorted(set(want))
+
+
 def test_unreadable_answers(spark, folder):
     ends, slot, want = {}, {}, set()
     records = _in_order(folder)
