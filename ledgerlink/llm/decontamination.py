@@ -25,8 +25,9 @@ from ledgerlink.llm.frames import SLICE_BYTES, give_back
 
 PHRASE = 10
 
-#: Benchmark text, in bytes, that is sent to the tasks at once.
-BLOCK_BYTES = 64 << 20
+#: Benchmark text, in bytes, that is sent to the tasks at once. Its phrases take about seven times as much memory in each
+#: worker, and four times that in the driver while they are built.
+BLOCK_BYTES = 16 << 20
 
 #: Digits, letters and all that is not ASCII make words; A-Z are lower-cased; the rest separates.
 _WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32
@@ -41,20 +42,30 @@ def words(text: bytes) -> list[bytes]:
 
 
 class Phrases:
-    """The distinct phrases of benchmark items, by length, as numbers of words (from 2; 1 separates)."""
+    """The distinct phrases of benchmark items, by length, as numbers of words (from 2; 1 separates).
+
+    For each length there is a table with a row per phrase, the items that hold
+    them, phrase after phrase, and where each phrase's items begin.
+    """
 
     def __init__(self, items: list[tuple[str | None, str]], size: int = PHRASE):
         self.number: dict[bytes, int] = {}
-        held: dict[tuple[int, ...], set] = defaultdict(set)
-        for item, text in items:
-            own = [self.number.setdefault(w, len(self.number) + 2) for w in words(text.encode())]
-            for k in range(max(len(own) - size, 0) + 1 if own else 0):
-                held[tuple(own[k:k + size])].add(item)
-        by_length = defaultdict(list)
-        for phrase in held:
-            by_length[len(phrase)].append(phrase)
-        self.by_length = {n: (np.array(p), [sorted(i for i in held[x] if i is not None) for x in p])
-                          for n, p in by_length.items()}
+        self.ids = [item for item, _ in items]
+        runs, owners = defaultdict(list), defaultdict(list)
+        for k, (_, text) in enumerate(items):
+            own = words(text.encode())
+            if own:
+                own = np.array([self.number.setdefault(w, len(self.number) + 2) for w in own], np.int32)
+                runs[min(size, len(own))].append(np.lib.stride_tricks.sliding_window_view(own, min(size, len(own))))
+                owners[min(size, len(own))].append(k)
+        self.by_length = {}
+        for length, own in runs.items():
+            of = np.repeat(np.array(owners[length], np.int32), [len(r) for r in own])
+            phrases, which = np.unique(np.concatenate(own), axis=0, return_inverse=True)
+            which = which.reshape(-1)
+            order = np.argsort(which, kind="stable")
+            begins = np.concatenate([[0], np.cumsum(np.bincount(which, minlength=len(phrases)))])
+            self.by_length[length] = phrases, of[order], begins
         self.shortest = min(self.by_length, default=0)
 
     def find(self, texts: list[bytes]) -> list[dict]:
@@ -79,7 +90,7 @@ class Phrases:
         place = np.arange(sizes.sum()) + np.repeat(runs[:, 0] - np.cumsum(sizes) + sizes, sizes)
         index = FMIndex(flat[place], len(self.number) + 2)
         cover, items = np.zeros(len(flat) + 1, np.int64), defaultdict(set)
-        for length, (phrases, of) in self.by_length.items():
+        for length, (phrases, of, first) in self.by_length.items():
             begin, end = index.search(phrases)
             count = end - begin
             which = np.repeat(np.arange(len(phrases)), count)
@@ -88,7 +99,9 @@ class Phrases:
             cover += np.bincount(at, minlength=len(cover)) - np.bincount(at + length, minlength=len(cover))
             doc = np.searchsorted(begins, at, side="right") - 1
             for pair in np.unique(doc * len(phrases) + which):
-                items[pair // len(phrases)].update(of[pair % len(phrases)])
+                phrase = pair % len(phrases)
+                items[pair // len(phrases)].update(
+                    i for k in of[first[phrase]:first[phrase + 1]] if (i := self.ids[k]) is not None)
         hit = np.cumsum(cover[:-1]) > 0
         for d in np.unique(np.searchsorted(begins, np.flatnonzero(hit), side="right") - 1):
             own = hit[begins[d]:begins[d + 1] - 1]

@@ -8,8 +8,8 @@ right to about one document of each size class, and no document is emitted more
 often than its expected number rounded up.
 
 Documents are counted off in strata (source, size class, hash slot), so that a
-source with a third of all documents is spread over many groups; only the
-strata's counts are summed along a whole source.
+source with a third of all documents is spread over many groups, more of them the
+larger the table; only the strata's counts are summed along a whole source.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SLOTS = 64
+#: Hash slots of a small table, and the number of documents that adds another.
+SLOTS, SLOT_ROWS = 64, 100_000
 
 
 def word_count(text: Column) -> Column:
@@ -51,14 +52,16 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                 size_col: str | None = None, weights: Sequence[float] = (3, 1, 2), share: float = 1.5,
-                most: float = 2.0, seed: int = 42, slots: int = SLOTS) -> DataFrame:
+                most: float = 2.0, seed: int = 42, slots: int | None = None) -> DataFrame:
     """All rows of ``docs`` with the number of ``copies`` the mix takes of each.
 
     Adds ``size`` (words, or ``size_col`` if given), ``source_size``, ``target``
     (words wanted from the source) and ``copies``; columns of ``docs`` with those
     names are replaced. A null or empty text has size 0, null is a source of its
     own, and equal rows are separate documents. The same table and seed give the same copies.
+    Without a number of ``slots``, ``docs`` is counted first, so it should be a table.
     """
+    slots = slots or SLOTS + docs.count() // SLOT_ROWS
     kept = [c for c in docs.columns if c not in ("source_size", "target", "copies") and (c != "size" or size_col == c)]
     rows = docs.select(
         F.struct(*kept).alias("row"), F.col(source_col).alias("source"), F.col(id_col).alias("id"),

@@ -118,7 +118,8 @@ def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str], id_col:
     """Fit a chain on at most ``sample_rows`` labelled documents, chosen by a hash of their ids.
 
     Labels are 0 or 1; rows with a null label, or without a document, are left out.
-    Without any rows, every probability is one half.
+    Without any rows, every probability is one half. The models use the
+    ``FEATURES`` features that tell the classes apart best; the choice is made over the whole sample.
     """
     sample = (labels.select(F.col(id_col).alias("labelled"), *[F.col(c).cast("double").alias(f"label_{k}")
                                                                 for k, c in enumerate(categories)]).na.drop()
@@ -128,8 +129,9 @@ def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str], id_col:
     def held(texts: pa.Array) -> pa.Array:
         return pa.array([sorted(features(t.as_py() or b"")) for t in texts.cast(pa.binary())], pa.list_(pa.int64()))
 
-    rows = (docs.join(F.broadcast(sample), F.col(id_col) == F.col("labelled"))
-            .select("labelled", *[f"label_{k}" for k in range(len(categories))], held(F.col(text_col)).alias("held"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    rows = (texts.join(F.broadcast(sample), F.col("id") == F.col("labelled"))
+            .select("labelled", *[f"label_{k}" for k in range(len(categories))], held("text").alias("held"))
             .toArrow().sort_by("labelled"))
     values = np.column_stack([rows.column(f"label_{k}").to_numpy() for k in range(len(categories))])
     return Chain([np.array(h.as_py(), np.int64) for h in rows.column("held")], values)
