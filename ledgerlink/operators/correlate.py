@@ -123,6 +123,11 @@ def _is_orphan() -> F.Column:
         F.col("booking_id").isNull() | F.col("prev").isNull() | (F.col("prev.side") == RESPONSE))
 
 
+def is_pending() -> F.Column:
+    """Whether a record of the walk is a request that is pending after all records."""
+    return (F.col("side") == REQUEST) & F.col("next").isNull()
+
+
 def pairs(w: DataFrame) -> DataFrame:
     """One row per matched (request, response)."""
     return w.filter(_is_pair()).select(
@@ -154,7 +159,7 @@ def orphans(w: DataFrame) -> DataFrame:
 
 def pending(w: DataFrame) -> DataFrame:
     """Per booking id, the request still pending after its last record."""
-    return w.filter((F.col("side") == REQUEST) & F.col("next").isNull()).select(*PENDING_COLUMNS)
+    return w.filter(is_pending()).select(*PENDING_COLUMNS)
 
 
 def pending_at(w: DataFrame, ts: int) -> DataFrame:

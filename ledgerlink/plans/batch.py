@@ -210,13 +210,12 @@ def strict(pairs: DataFrame, orphans: DataFrame) -> DataFrame:
 def stale_pending_requests(spark: SparkSession, tables_dir: str, as_of: int | None = None,
                            max_age_ms: int = 3_600_000) -> DataFrame:
     """Pending requests older than ``max_age_ms`` at ``as_of`` (default: the latest valid record time)."""
-    # By default, the latest record time over both logs' valid records (null-keyed responses included).
-    now = F.lit(as_of) if as_of is not None else (
-        inputs.requests(spark, tables_dir, distinct=False).select("rec_ts")
-        .union(inputs.responses(spark, tables_dir, distinct=False).select("rec_ts")).groupBy().agg(F.max("rec_ts")).scalar())
-    p = correlate.pending(inputs.walk(spark, tables_dir))
-    return (p.select("booking_id", "rec_partition", "rec_offset", "rec_ts", "paymentUID", "correlationId",
-                     (now - F.col("rec_ts")).cast("bigint").alias("age_ms"))
+    w = inputs.walk(spark, tables_dir)
+    waiting = F.struct("booking_id", "rec_partition", "rec_offset", "rec_ts", "paymentUID", "correlationId")
+    # Null-keyed responses count for the latest time too. Written once, so that the logs are not parsed again for it.
+    records = inputs.materialize(w.select("rec_ts", F.when(correlate.is_pending(), waiting).alias("waiting")))
+    now = F.lit(as_of) if as_of is not None else records.groupBy().agg(F.max("rec_ts")).scalar()
+    return (records.filter(F.col("waiting").isNotNull()).select("waiting.*").withColumn("age_ms", (now - F.col("rec_ts")).cast("bigint"))
             .filter(F.col("age_ms") > F.lit(max_age_ms)))
 
 
