@@ -10,9 +10,10 @@ responses, rec_partition, rec_offset):
 
 After a request the state is that request and after a response it is empty,
 so a response matches exactly when the record before it is a request. The
-whole walk is therefore one ordered pass that links each record to its
-neighbours (``sequence.link_neighbours``): one shuffle on (booking id, time
-slice), no join of requests against responses, and no key held in one task.
+whole walk is therefore one ordered pass (``sequence.link_neighbours``) that gives
+each response the record before it and each request the record after it: one
+shuffle on (booking id, slice), no join of requests against responses, and no
+key held in one task.
 """
 
 from __future__ import annotations
@@ -79,18 +80,18 @@ def restored_rows(pending: DataFrame, topic: str) -> DataFrame:
 
 
 def walk(requests: DataFrame, responses: DataFrame, restored: DataFrame | None = None,
-         bucket_ms: int = sequence.DEFAULT_BUCKET_MS, request_topic: str | None = None,
+         border_every: int = sequence.BORDER_EVERY, request_topic: str | None = None,
          response_topic: str | None = None, store_topic: str = "store",
          order: list[str] | None = None, drop_copies: bool = True) -> DataFrame:
-    """Every keyed record of the correlation with ``prev`` and ``next`` in correlation order.
+    """Every keyed record of the correlation: responses with ``prev``, requests with ``next``, in correlation order.
 
     ``requests`` and ``responses`` are typed records (copies allowed; they
     collapse here). ``restored`` optionally seeds pending entries. Each row
     keeps its own fields; ``prev`` and ``next`` carry side, origin,
-    coordinates, time, paymentUID and correlationId of the neighbours.
-    ``order`` replaces the correlation order; its first column must be
-    ``ord_ts``, which the time slices follow. With ``drop_copies=False``
-    identical rows stay separate records.
+    coordinates, time, paymentUID and correlationId of the neighbour.
+    ``order`` replaces the correlation order. With ``drop_copies=False``
+    identical rows stay separate records. For large logs, choose
+    ``border_every`` by ``sequence.border_distance``.
     """
     parts = [request_rows(requests, request_topic), response_rows(responses, response_topic)]
     if restored is not None:
@@ -98,20 +99,19 @@ def walk(requests: DataFrame, responses: DataFrame, restored: DataFrame | None =
     u = parts[0]
     for p in parts[1:]:
         u = u.unionByName(p)
-    return _linked(u, bucket_ms, order or ORDER, drop_copies)
+    return _linked(u, border_every, order or ORDER, drop_copies)
 
 
-def _linked(rows: DataFrame, bucket_ms: int, order: list[str], drop_copies: bool) -> DataFrame:
-    rows = rows.withColumn("bucket", sequence.time_bucket(F.col("ord_ts"), bucket_ms))
+def _linked(rows: DataFrame, border_every: int, order: list[str], drop_copies: bool) -> DataFrame:
     node = F.struct("side", "restored", "rec_partition", "rec_offset", "rec_ts", "paymentUID", "correlationId")
-    return sequence.link_neighbours(rows, "booking_id", "bucket", order, node, drop_copies=drop_copies)
+    return sequence.link_neighbours(rows, "booking_id", order, node, F.col("side") == RESPONSE, border_every, drop_copies)
 
 
-def replay(w: DataFrame, from_ts: int, left_out: F.Column, store_topic: str = "store",
-           bucket_ms: int = sequence.DEFAULT_BUCKET_MS) -> DataFrame:
+def replay(w: DataFrame, from_ts: int, left_out: F.Column, store_topic: str = "store") -> DataFrame:
     """The walk once more from ``from_ts`` on, starting with the store of that time, without the records ``left_out``."""
     again = w.filter((F.col("ord_ts") >= from_ts) & ~left_out).select(*WALK_COLUMNS)
-    return _linked(again.unionByName(restored_rows(pending_at(w, from_ts), store_topic)), bucket_ms, ORDER, False)
+    return _linked(again.unionByName(restored_rows(pending_at(w, from_ts), store_topic)),
+                   sequence.border_distance(w.count()), ORDER, False)
 
 
 def _is_pair() -> F.Column:

@@ -3,11 +3,10 @@
 ``lag``/``lead`` over ``Window.partitionBy(key)`` put every row of a key in one
 task; one busy key (a monitoring payment id, the shared ``null-b``) would then
 hold a large share of all records in a single sort. Here rows are split by
-(key, bucket), where ``bucket`` is monotone in the order (a time slice of the
-record timestamp). Neighbours are found inside each slice by a window, and the
-first and last row of each slice are linked across slices through a summary
-with one row per (key, bucket). The large data is shuffled once; only the
-summaries, which grow with the number of slices and not with the rows, are
+(key, bucket), where ``bucket`` never decreases along the order: a slice between
+two borders, or a time slice of the record timestamp. Neighbours are found
+within a slice. What positions and running values take from earlier slices comes
+through a summary with one row per (key, bucket), so only small rows are
 exchanged again.
 """
 
@@ -18,47 +17,66 @@ from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_MS = 3_600_000
 
+#: Records between two borders, on average and at least, and about the most borders that every task is sent (some 15 MB).
+BORDER_EVERY, MOST_BORDERS = 256, 1 << 17
+
+#: Slices into which rows without a key are dealt.
+KEYLESS_SLICES = 1024
+
 
 def time_bucket(ts: Column, bucket_ms: int = DEFAULT_BUCKET_MS) -> Column:
     """The slice a record falls into: whole multiples of ``bucket_ms`` since the epoch."""
     return F.floor(ts / F.lit(bucket_ms)).cast("bigint")
 
 
-def link_neighbours(df: DataFrame, key: str, bucket: str, order: list[str], node: Column,
-                    drop_copies: bool = True) -> DataFrame:
-    """Add ``prev`` and ``next``: the ``node`` struct of the row before and after, per key, in ``order``.
+def border_distance(rows: int) -> int:
+    """How many records to put between borders, so that ``rows`` records have few enough to broadcast."""
+    return max(BORDER_EVERY, -(-rows // MOST_BORDERS))
+
 
-    ``bucket`` must not decrease along ``order`` within a key. With
-    ``drop_copies`` rows equal in every ``order`` column are copies of one
-    record and only one is kept, which spares a separate de-duplication
-    shuffle. Rows with a null key are linked only within their slice (a null
-    key never equals another); callers that carry such rows must ignore their
-    ``prev`` and ``next``.
+def link_neighbours(df: DataFrame, key: str, order: list[str], node: Column, looks_back: Column,
+                    border_every: int = BORDER_EVERY, drop_copies: bool = True) -> DataFrame:
+    """Add the ``node`` struct of one neighbour per row, within its key and in ``order``: ``prev`` or ``next``.
 
-    The per-slice summary is an aggregate (the least and greatest node in
-    ``order``) computed with a map-side partial aggregation straight from
-    ``df``, so only one row per (key, bucket) and map task is shuffled for it.
+    Rows that ``looks_back`` get the row before them as ``prev``, the others the
+    row after them as ``next``. Added ``bucket`` numbers the slices of a key.
+
+    Slices follow the records, not the clock: one row in ``border_every``,
+    chosen by a hash of its ``order`` columns, begins a new slice, so a burst is
+    cut however short it is. That row also closes the slice before, where it
+    finds its ``prev``, and only the copy that sees the wanted neighbour stays.
+    So slices need no link afterwards: the rows are computed and shuffled once.
+    Choose ``border_every`` by ``border_distance``, as all borders are broadcast.
+    ``df`` is read twice, but for the borders only in the ``order`` columns and
+    the rows chosen by them.
+
+    With ``drop_copies`` rows equal in every ``order`` column are copies of one
+    record and only one is kept. Rows without a key have no neighbours and are
+    spread by their hash; callers must ignore what they are given.
     """
-    w = Window.partitionBy(key, bucket).orderBy(*order)
-    ordkey = F.struct(*order)
-    x = df
+    at, place = F.struct(*order), F.xxhash64(*order)
+    borders = (df.filter(F.pmod(place, F.lit(border_every)) == 0).filter(F.col(key).isNotNull())
+               .groupBy(key).agg(F.sort_array(F.collect_set(at)).alias("_borders")))
+    # Binary search for the number of borders up to a row.
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(MOST_BORDERS.bit_length() + 1))])
+    passed = F.aggregate(steps, F.lit(0), lambda n, step: F.when(
+        F.get("_borders", n + step - F.lit(1)) <= at, n + step).otherwise(n))
+    own = (F.when(F.col(key).isNull(), F.pmod(place, F.lit(KEYLESS_SLICES)).cast("int"))
+           .when(F.col("_borders").isNull(), F.lit(0)).otherwise(passed))
+    x = df.join(F.broadcast(borders), key, "left").withColumn("_own", own)
+    border = F.coalesce(F.get("_borders", F.col("_own") - F.lit(1)) == at, F.lit(False))
+    x = x.withColumn("_border", border).drop("_borders").withColumn("bucket", F.explode(
+        F.when(F.col("_border"), F.array(F.col("_own") - F.lit(1), "_own")).otherwise(F.array("_own"))))
+    w = Window.partitionBy(key, "bucket").orderBy(*order)
     if drop_copies:
-        x = (x.withColumn("_dup", F.coalesce(F.lag(ordkey).over(w) == ordkey, F.lit(False)))
+        x = (x.withColumn("_dup", F.coalesce(F.lag(at).over(w) == at, F.lit(False)))
              .filter(~F.col("_dup")).drop("_dup"))
-    x = (x.withColumn("_node", node)
-         .withColumn("_lprev", F.lag("_node").over(w))
-         .withColumn("_lnext", F.lead("_node").over(w))
-         .withColumn("_lfirst", F.row_number().over(w) == 1))
-    ranked = F.struct(F.struct(*order).alias("o"), node.alias("n"))
-    s = df.groupBy(key, bucket).agg(F.min(ranked).alias("_first"), F.max(ranked).alias("_last"))
-    wb = Window.partitionBy(key).orderBy(bucket)
-    s = (s.select(key, bucket, F.lag("_last.n").over(wb).alias("_bprev"),
-                  F.lead("_first.n").over(wb).alias("_bnext"))
-         .filter(F.col("_bprev").isNotNull() | F.col("_bnext").isNotNull()))
-    j = x.join(s, [key, bucket], "left")
-    return (j.withColumn("prev", F.when(F.col("_lfirst"), F.col("_bprev")).otherwise(F.col("_lprev")))
-            .withColumn("next", F.coalesce(F.col("_lnext"), F.col("_bnext")))
-            .drop("_node", "_lprev", "_lnext", "_lfirst", "_bprev", "_bnext"))
+    x = (x.withColumn("_node", node).withColumn("_back", looks_back)
+         .withColumn("_before", F.lag("_node").over(w)).withColumn("_after", F.lead("_node").over(w)))
+    return (x.filter(~F.col("_border") | (F.col("_back") == (F.col("bucket") < F.col("_own"))))
+            .withColumn("prev", F.when(F.col("_back"), F.col("_before")))
+            .withColumn("next", F.when(~F.col("_back"), F.col("_after")))
+            .drop("_own", "_border", "_node", "_back", "_before", "_after"))
 
 
 def position_in_key(df: DataFrame, key: str, bucket: str, order: list[str], name: str = "seq") -> DataFrame:

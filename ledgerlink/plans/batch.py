@@ -312,7 +312,8 @@ def post_payments_batch(spark: SparkSession, tables_dir: str, output_root: str |
     dead = decode.dead_letters(req_c).unionByName(decode.dead_letters(resp_c)).distinct()
     dead.write.mode("append").parquet(f"{root}/dead-letters")
     typed_resp = decode.typed(resp_c, decode.RESPONSE_FIELDS, ["topic"])
-    w = inputs.materialize(correlate.walk(decode.typed(req_c, decode.REQUEST_FIELDS, ["topic"]), typed_resp))
+    w = inputs.materialize(correlate.walk(decode.typed(req_c, decode.REQUEST_FIELDS, ["topic"]), typed_resp,
+                                          border_every=inputs.border_distance(spark, tables_dir)))
     correlate.orphans(w).write.mode("append").parquet(f"{root}/orphans")
     if write_store_changelog:
         (changelog.encode_change_feed(correlate.changelog(w), CHANGELOG_TOPIC)
@@ -339,7 +340,8 @@ def round_trip_through_stub(spark: SparkSession, tables_dir: str, clock: Column
     stub = postings.respond_to_bookings(postings.project_booking_request(reqs, extra=["rec_ts"]), extra=["rec_ts"])
     # Each stand-in response carries its request's coordinates and time, and sorts right after it.
     order = ["ord_ts", "rec_partition", "rec_offset", "side"]
-    w = correlate.walk(reqs, stub, order=order, response_topic=RESPONSE_TOPIC)
+    w = correlate.walk(reqs, stub, order=order, response_topic=RESPONSE_TOPIC,
+                       border_every=inputs.border_distance(spark, tables_dir))
     return postings.project_posting_confirmation(correlate.pairs(w), clock).select(
         "rec_partition", "rec_offset", "rec_key", "correlationId", "payload", "status", "eventTime")
 
@@ -414,7 +416,7 @@ def orphan_reasons_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def largest_correlation_slices(spark: SparkSession, tables_dir: str, bucket_ms: int | None = None) -> DataFrame:
     """The twenty largest (booking id, time slice) groups of the correlation walk."""
     width = bucket_ms or sequence.DEFAULT_BUCKET_MS
-    return reports.largest_slices(inputs.walk(spark, tables_dir, bucket_ms=width), width)
+    return reports.largest_slices(inputs.walk(spark, tables_dir), width)
 
 
 def payment_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -38,11 +38,11 @@ def _compare(w, m):
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-@pytest.mark.parametrize("bucket_ms", [3_600_000, 60_000])
-def test_walk_equals_sequential_model(spark, request, folder, bucket_ms):
+@pytest.mark.parametrize("border_every", [None, 3])
+def test_walk_equals_sequential_model(spark, request, folder, border_every):
     d = request.getfixturevalue(folder)
     m = model(valid_requests(d), valid_responses(d))
-    w = inputs.walk(spark, d, bucket_ms=bucket_ms)
+    w = inputs.walk(spark, d, border_every=border_every)
     _compare(w, m)
     ch = {(r.booking_id, r.rec_partition, r.rec_offset, r.op, r.seq) for r in correlate.changelog(w).collect()}
     assert ch == {(c["booking_id"], c["rec_partition"], c["rec_offset"], c["op"], c["seq"]) for c in m["changes"]}
@@ -119,4 +119,4 @@ def test_random_sequences_equal_model(spark, evs):
         else:
             resps.append(_s(f"{k}-b", ts, status, p=1, o=i))
     rq, rs = _frames(spark, reqs, resps)
-    _compare(correlate.walk(rq, rs, bucket_ms=2), model(reqs, resps))
+    _compare(correlate.walk(rq, rs, border_every=2), model(reqs, resps))
