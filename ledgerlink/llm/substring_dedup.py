@@ -5,9 +5,9 @@ A position has an earlier match if a document with a smaller id holds the same
 are dealt out such that those with equal beginnings meet: by the least hash among
 the 12-byte strings in their first ``LENGTH`` bytes. Neighbouring suffixes mostly
 share that hash and travel as one segment of text. Each shard puts its suffixes in
-order, as far as the first ``LENGTH`` bytes; in a run of equals every position but
-those of the run's first document has an earlier match. How much longer a match is
-doesn't matter, so no longest-previous-factor arrays are computed.
+order, as far as the first ``LENGTH`` bytes. In that order, the nearest suffixes of
+smaller documents before and after a position share the most with it of all earlier
+ones, which gives its longest previous factor; one of ``LENGTH`` bytes is a match.
 
 A segment that a slice of documents holds several times is sent for its first
 document only. Segments at the edges of a shared passage run on into each
@@ -33,6 +33,9 @@ LENGTH, GRAM = 50, 12
 #: Bytes of text whose segments make one shard, and positions that are put in order at once.
 SHARD_BYTES, ORDER_ROWS = 8 << 20, 1 << 18
 
+#: Strings that are compared with their neighbours at once.
+FACTOR_ROWS = 1 << 15
+
 #: A hash with more positions than this is not put in order by one task; one document in ``SAMPLE`` is counted for that.
 GROUP_POSITIONS, SAMPLE = 1 << 20, 32
 
@@ -164,6 +167,30 @@ def _least(data: bytes, n: np.ndarray, length: int) -> np.ndarray:
     return np.minimum.reduceat(gram_hashes(data + bytes(GRAM)), edge)[::2] if len(n) else np.empty(0, np.uint64)
 
 
+def smaller_neighbours(values: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """For each value, the places of the nearest smaller ones before and after it, -1 where there is none."""
+    before, after, rising = [-1] * len(values), [-1] * len(values), []
+    for k, value in enumerate(values):
+        while rising and values[rising[-1]] > value:
+            after[rising.pop()] = k
+        if rising:
+            before[k] = rising[-1] if values[rising[-1]] < value else before[rising[-1]]
+        rising.append(k)
+    return np.array(before, np.int64), np.array(after, np.int64)
+
+
+def previous_factors(text: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """For fixed-width strings in order, the most leading bytes that each shares with one of a smaller document."""
+    width = text.dtype.itemsize
+    raw, longest = text.view(np.uint8).reshape(len(text), width), np.zeros(len(text), np.int32)
+    for other in smaller_neighbours(doc.tolist()):
+        at = np.flatnonzero(other >= 0)
+        for part in np.array_split(at, len(at) // FACTOR_ROWS + 1):
+            differ = raw[part] != raw[other[part]]
+            longest[part] = np.maximum(longest[part], np.where(differ.any(axis=1), differ.argmax(axis=1), width))
+    return longest
+
+
 def _match(length: int):
     """Put a shard's suffixes in order and return what earlier documents hold."""
     def spans(doc, at, covered_from, covered_to):
@@ -200,11 +227,8 @@ def _match(length: int):
             offset = np.arange(len(segment)) - np.repeat(np.cumsum(n[own]) - n[own], n[own])
             text = windows[begin[segment] + offset]
             order = np.argsort(text, kind="stable")
-            text = text[order]
-            run = np.flatnonzero(np.concatenate([[True], text[1:] != text[:-1]]))
-            first = np.repeat(np.minimum.reduceat(doc[segment][order], run), np.diff(np.append(run, len(order))))
             later = np.empty(len(order), bool)
-            later[order] = doc[segment][order] > first
+            later[order] = previous_factors(text[order], doc[segment][order]) == length
             change = np.concatenate([[True], (later[1:] != later[:-1]) | (segment[1:] != segment[:-1]), [True]])
             edge = np.flatnonzero(change)
             x, y = edge[:-1][later[edge[:-1]]], edge[1:][later[edge[:-1]]]
