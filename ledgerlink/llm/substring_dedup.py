@@ -36,6 +36,9 @@ SHARD_BYTES, ORDER_ROWS = 8 << 20, 1 << 18
 #: Strings that are compared with their neighbours at once.
 FACTOR_ROWS = 1 << 15
 
+#: Steps from value to value in search of a smaller one, before all that is left is searched by halves.
+JUMPS = 24
+
 #: A hash with more positions than this is not put in order by one task; one document in ``SAMPLE`` is counted for that.
 GROUP_POSITIONS, SAMPLE = 1 << 20, 32
 
@@ -167,23 +170,47 @@ def _least(data: bytes, n: np.ndarray, length: int) -> np.ndarray:
     return np.minimum.reduceat(gram_hashes(data + bytes(GRAM)), edge)[::2] if len(n) else np.empty(0, np.uint64)
 
 
-def smaller_neighbours(values: list[int]) -> tuple[np.ndarray, np.ndarray]:
+def smaller_before(values: np.ndarray) -> np.ndarray:
+    """For each value, the place of the nearest smaller one before it, -1 where there is none."""
+    # Place -1 reads the last entry, which ends every search.
+    found, ended = np.append(np.arange(len(values)) - 1, -1), np.append(values, np.iinfo(values.dtype).min)
+    left = np.flatnonzero(ended[found[:-1]] >= values)
+    for _ in range(JUMPS):  # what is no smaller than a value has its own nearest smaller one no later
+        found[left] = found[found[left]]
+        left = left[ended[found[left]] >= values[left]]
+    if not len(left):
+        return found[:-1]
+    least = [values]  # of the 1, 2, 4, ... values up to a place
+    while 1 << len(least) <= len(values):
+        width, longer = 1 << len(least) - 1, least[-1].copy()
+        np.minimum(longer[width:], least[-1][:-width], out=longer[width:])
+        least.append(longer)
+    value, at = values[left], found[left]
+    for k in reversed(range(len(least))):
+        at = np.where((at >= 0) & (least[k][at] >= value), np.maximum(at - (1 << k), -1), at)
+    found[left] = at
+    return found[:-1]
+
+
+def smaller_neighbours(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each value, the places of the nearest smaller ones before and after it, -1 where there is none."""
-    before, after, rising = [-1] * len(values), [-1] * len(values), []
-    for k, value in enumerate(values):
-        while rising and values[rising[-1]] > value:
-            after[rising.pop()] = k
-        if rising:
-            before[k] = rising[-1] if values[rising[-1]] < value else before[rising[-1]]
-        rising.append(k)
-    return np.array(before, np.int64), np.array(after, np.int64)
+    after = smaller_before(values[::-1])[::-1]
+    return smaller_before(values), np.where(after >= 0, len(values) - 1 - after, -1)
+
+
+def in_order(text: np.ndarray) -> np.ndarray:
+    """The places of fixed-width strings in their order; equal ones stay as they are."""
+    # Eight bytes as a number settle most of it, and strings that are nearly in order are sorted fast.
+    raw = text.view(np.uint8).reshape(len(text), text.dtype.itemsize)
+    first = np.argsort(np.ascontiguousarray(raw[:, :8]).view(">u8").ravel().astype(np.uint64), kind="stable")
+    return first[np.argsort(text[first], kind="stable")]
 
 
 def previous_factors(text: np.ndarray, doc: np.ndarray) -> np.ndarray:
     """For fixed-width strings in order, the most leading bytes that each shares with one of a smaller document."""
     width = text.dtype.itemsize
     raw, longest = text.view(np.uint8).reshape(len(text), width), np.zeros(len(text), np.int32)
-    for other in smaller_neighbours(doc.tolist()):
+    for other in smaller_neighbours(doc):
         at = np.flatnonzero(other >= 0)
         for part in np.array_split(at, len(at) // FACTOR_ROWS + 1):
             differ = raw[part] != raw[other[part]]
@@ -226,7 +253,7 @@ def _match(length: int):
             segment = np.repeat(own, n[own])
             offset = np.arange(len(segment)) - np.repeat(np.cumsum(n[own]) - n[own], n[own])
             text = windows[begin[segment] + offset]
-            order = np.argsort(text, kind="stable")
+            order = in_order(text)
             later = np.empty(len(order), bool)
             later[order] = previous_factors(text[order], doc[segment][order]) == length
             change = np.concatenate([[True], (later[1:] != later[:-1]) | (segment[1:] != segment[:-1]), [True]])
