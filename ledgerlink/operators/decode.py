@@ -30,6 +30,11 @@ def _rec_prefix() -> list:
             codec.epoch_ms(F.col("timestamp")).alias("rec_ts")]
 
 
+def _judged_once(fields: DataFrame) -> DataFrame:
+    """``_outcome`` as ``outcome`` from a one-row generator, so that a filter on it doesn't read all fields a second time."""
+    return fields.select("*", F.inline(F.array(F.struct(F.col("_outcome").alias("outcome"))))).drop("_outcome")
+
+
 def classify_requests(env: DataFrame, keep_envelope: bool = True, value: Column | None = None) -> DataFrame:
     """Envelope plus typed posting-request fields and ``outcome`` (valid or a dead-letter reason).
 
@@ -49,8 +54,9 @@ def classify_requests(env: DataFrame, keep_envelope: bool = True, value: Column
                .when(~F.col("_obj") | ~(et_ok & uid_ok & corr_ok & pay_ok), F.lit(MALFORMED))
                .otherwise(F.lit(VALID)))
     keep = list(env.columns) if keep_envelope else []
-    return staged.select(*keep, *_rec_prefix(), et.alias("eventTime"), pay_uid.alias("paymentUID"),
-                         corr.alias("correlationId"), payload.alias("payload"), outcome.alias("outcome"))
+    fields = staged.select(*keep, *_rec_prefix(), et.alias("eventTime"), pay_uid.alias("paymentUID"),
+                           corr.alias("correlationId"), payload.alias("payload"), outcome.alias("_outcome"))
+    return _judged_once(fields)
 
 
 def classify_responses(env: DataFrame, keep_envelope: bool = True) -> DataFrame:
@@ -67,8 +73,9 @@ def classify_responses(env: DataFrame, keep_envelope: bool = True) -> DataFrame:
                .when(~status_ok, F.lit(UNKNOWN_STATUS))
                .otherwise(F.lit(VALID)))
     keep = list(env.columns) if keep_envelope else []
-    return staged.select(*keep, *_rec_prefix(), bid.alias("bookingRequestId"), status.alias("status"),
-                         payload.alias("payload"), outcome.alias("outcome"))
+    fields = staged.select(*keep, *_rec_prefix(), bid.alias("bookingRequestId"), status.alias("status"),
+                           payload.alias("payload"), outcome.alias("_outcome"))
+    return _judged_once(fields)
 
 
 def typed(classified: DataFrame, fields: list[str], extra: list[str] | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlink.operators import decode
 from ledgerlink.plans import batch
-from ledgerlink.schemas import ENVELOPE
+from ledgerlink.schemas import ENVELOPE, REQUEST_LOG, RESPONSE_LOG
 from tests.helpers import distinct_records
 from tests.rules_decoder import decode_request, decode_response
 
@@ -129,3 +129,11 @@ def test_encoded_values_decode_back(spark, sf0001):
         assert list(obj) == ["bookingRequestId", "payload"]
         assert obj == {"bookingRequestId": r["bookingRequestId"], "payload": r["payload"]}
         assert bytes(r["key"]).decode("utf-8") == r["rec_key"]
+
+
+def test_a_filter_on_the_verdict_reads_no_field_twice(spark, sf0001):
+    for classify, table in ((decode.classify_requests, REQUEST_LOG), (decode.classify_responses, RESPONSE_LOG)):
+        every = classify(spark.read.schema(ENVELOPE).parquet(f"{sf0001}/{table}.parquet"))
+        reads = [df._jdf.queryExecution().optimizedPlan().toString().lower().count("schema")
+                 for df in (every, every.filter(F.col("outcome") == decode.VALID))]
+        assert 0 < reads[1] <= reads[0]
