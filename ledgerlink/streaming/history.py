@@ -16,7 +16,7 @@ from ledgerlink import session
 from ledgerlink.functions import codec
 from ledgerlink.operators import changelog, sequence
 from ledgerlink.plans import inputs
-from ledgerlink.schemas import BOOKING_REQUEST_TOPIC, CHANGELOG_TOPIC, CONFIRMATION_TOPIC, REQUEST_LOG, RESPONSE_LOG
+from ledgerlink.schemas import BOOKING_REQUEST_TOPIC, CHANGELOG_TOPIC, CONFIRMATION_TOPIC
 from ledgerlink.sources import versions
 from ledgerlink.streaming import jobs
 
@@ -81,6 +81,6 @@ def pending_store_history(spark: SparkSession, tables_dir: str, output_root: str
     """
     root = output_root or session.run_folder(spark, "pending-history")
     earlier = inputs.store_changelog(spark, tables_dir)
-    logs = [jobs.log_stream(spark, tables_dir, t, max_files_per_trigger) for t in (REQUEST_LOG, RESPONSE_LOG)]
+    logs = jobs.both_logs(spark, tables_dir, max_files_per_trigger)
     jobs.start_posting_flow(*logs, root, initial=changelog.restore_pending(earlier)).awaitTermination()
     return versions.write_next(history(earlier_changes(earlier).unionByName(live_changes(spark, root))), f"{root}/history")
